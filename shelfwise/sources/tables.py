@@ -144,3 +144,15 @@ class StockInputs:
 
     def rows(self, layout: str) -> DataFrame:
         return {"A": self.stock_rows_a, "B": self.stock_rows_b, "C": self.stock_rows_c}[layout]
+
+
+class FrameInputs(StockInputs):
+    """StockInputs whose manifest and sheet tables are given DataFrames (for
+    example rows landed by a stream), with lookups read from `root`."""
+
+    def __init__(self, spark: SparkSession, root: str, stock_files: DataFrame, rows: dict[str, DataFrame]):
+        super().__init__(spark, root)
+        self.__dict__["stock_files"] = stock_files
+        self.__dict__["stock_rows_a"] = rows["A"]
+        self.__dict__["stock_rows_b"] = rows["B"]
+        self.__dict__["stock_rows_c"] = rows["C"]
