@@ -18,6 +18,10 @@ from shelfwise.functions.months import month_start
 from shelfwise.functions.numbers import safe_ratio
 
 FACT_KEYS = ["Report_Month", "Account_Name", "Store_Code", "Product_Code"]
+FACT_SCHEMA = (
+    "Account_Name string, Store_Code string, Product_Code string, Date date, Stock_Qty decimal(18,2), "
+    "Stock_Cost_Value decimal(18,2), Stock_MRP_Value decimal(18,2), Unit_Cost double"
+)
 FACT_COLUMNS = [
     "Account_Name", "Store_Code", "Product_Code", "Date",
     "Stock_Qty", "Stock_Cost_Value", "Stock_MRP_Value", "Unit_Cost",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import conform as cf
-from shelfwise.operators import geo, manifest, measures, model, quality
+from shelfwise.operators import analytics, geo, manifest, measures, model, quality
 from shelfwise.operators.model import StarModel
 from shelfwise.sources.tables import StockInputs
 
@@ -291,3 +291,41 @@ def abc_class_migration(spark: SparkSession, root: str) -> DataFrame:
 
 def chain_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return quality.chain_scorecard(star_model(spark, root))
+
+
+# Analytics --------------------------------------------------------------------
+
+
+def approx_distinct_skus(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_skus(star_model(spark, root))
+
+
+def approx_store_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_store_value_quantiles(star_model(spark, root))
+
+
+def unit_cost_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.unit_cost_anomalies(star_model(spark, root))
+
+
+def product_code_components(spark: SparkSession, root: str) -> DataFrame:
+    inp = inputs(spark, root)
+    return analytics.product_code_components(model.main_clean(cf.conform_stock_feeds(inp)), inp.sku_reference)
+
+
+def store_assortment_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.store_assortment_similarity(star_model(spark, root))
+
+
+def stock_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.stock_value_forecast(star_model(spark, root))
+
+
+def dead_stock_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.dead_stock_risk_model(star_model(spark, root))
+
+
+def therapy_area_suggestion(spark: SparkSession, root: str) -> DataFrame:
+    inp = inputs(spark, root)
+    clean = model.main_clean(cf.conform_stock_feeds(inp))
+    return analytics.therapy_area_suggestion(clean, inp.category_map, inp.sku_reference)
