@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from shelfwise.functions.numbers import (
     AMOUNT,
@@ -26,7 +27,7 @@ from shelfwise.functions.text import (
     fill_default,
     upper_text,
 )
-from shelfwise.operators.geo import store_geo_enrichment
+from shelfwise.operators.geo import store_geo_enrichment, with_store_geo
 from shelfwise.operators.manifest import distinct_lines, effective_files
 from shelfwise.sources.tables import StockInputs
 
@@ -36,6 +37,12 @@ CONFORMED_COLUMNS = [
     "Stock_Qty", "Stock_Cost_Value", "Stock_MRP_Value", "Unit_Cost",
 ]
 LINEAGE = ["file_id", "row_no"]
+CONFORMED_SCHEMA = StructType(
+    [StructField("file_id", LongType()), StructField("row_no", IntegerType())]
+    + [StructField(c, StringType()) for c in CONFORMED_COLUMNS[:11]]
+    + [StructField(c, DecimalType(18, 2)) for c in CONFORMED_COLUMNS[11:14]]
+    + [StructField("Unit_Cost", DecimalType(18, 4))]
+)
 LAYOUT_COLUMNS = [c for c in CONFORMED_COLUMNS if c not in ("Report_Month", "Account_Name")]
 
 # Numeric source cells per layout: (quantity, cost value, MRP value or None).
@@ -164,14 +171,10 @@ def layout_c_lines(lines: DataFrame) -> DataFrame:
 
 
 def conform_layout_c(lines: DataFrame, inputs: StockInputs) -> DataFrame:
-    """Orvita sheets with geography looked up per distinct store."""
+    """Orvita sheets with geography looked up from the branch map, the
+    pincode master and the supplemental list."""
     base = layout_c_lines(lines)
-    geo = store_geo_enrichment(base, inputs.store_map, inputs.store_geo_supplement, inputs.pincode_master)
-    joined = base.join(
-        geo.withColumnsRenamed({"Store_Code": "_gc", "Store_Name": "_gn"}),
-        F.col("Store_Code").eqNullSafe(F.col("_gc")) & F.col("Store_Name").eqNullSafe(F.col("_gn")),
-        "left",
-    )
+    joined = with_store_geo(base, inputs.store_map, inputs.store_geo_supplement, inputs.pincode_master)
     zero = F.lit(0).cast("decimal(38,18)")
     return _select_conformed(_finish(joined, parse_amount("StkQty"), parse_amount("StkValue"), zero))
 
@@ -259,3 +262,11 @@ def numeric_coercion_report(inputs: StockInputs) -> DataFrame:
         "unreadable",
         F.coalesce("examples", F.array().cast("array<string>")).alias("examples"),
     )
+
+
+def write_conformed(conformed: DataFrame, path: str) -> DataFrame:
+    """Publish conformed rows partitioned by month and account, and return
+    the published table read back with its declared schema."""
+    conformed.write.mode("overwrite").partitionBy("Report_Month", "Account_Name").parquet(path)
+    spark = conformed.sparkSession
+    return spark.read.schema(CONFORMED_SCHEMA).parquet(path).select(*CONFORMED_SCHEMA.fieldNames())

@@ -63,6 +63,48 @@ def supplement_places(supplement: DataFrame) -> DataFrame:
     return first_by_row_no(keyed, ["code_key"], ["supp_pincode", "supp_state", "supp_district"])
 
 
+def with_store_geo(
+    lines: DataFrame,
+    store_map: DataFrame,
+    supplement: DataFrame,
+    pincode_master: DataFrame,
+    chain: str = "orvita health",
+) -> DataFrame:
+    """Add Pincode, State and City to rows carrying Store_Code and Store_Name.
+
+    The three lookups are first reduced to one row per key, so each join is
+    many-to-one; they grow with the number of stores, and AQE broadcasts them
+    from their runtime size, keeping the join map-side for the lines.
+    """
+    s = lines.withColumns(
+        {"_code_key": store_code_key("Store_Code"), "_name_key": collapse_spaces("Store_Name")}
+    )
+    m = branch_pincodes(store_map, chain).select(
+        F.col("code_key").alias("_mk"), F.col("name_key").alias("_mn"), "main_pincode"
+    )
+    p = pincode_places(pincode_master).select(
+        F.col("pin_key").alias("_pk"), F.col("State").alias("_m_state"), F.col("District").alias("_m_district")
+    )
+    sup = supplement_places(supplement).select(
+        F.col("code_key").alias("_sk"), "supp_pincode", "supp_state", "supp_district"
+    )
+    joined = (
+        s.join(m, (F.col("_code_key") == F.col("_mk")) & (F.col("_name_key") == F.col("_mn")), "left")
+        .join(p, F.col("main_pincode") == F.col("_pk"), "left")
+        .join(sup, F.col("_code_key") == F.col("_sk"), "left")
+    )
+    return joined.withColumns(
+        {
+            "Pincode": F.coalesce("main_pincode", "supp_pincode"),
+            "State": F.coalesce(upper_text("_m_state"), upper_text("supp_state"), F.lit("UNASSIGNED")),
+            "City": F.coalesce(upper_text("_m_district"), upper_text("supp_district"), F.lit("UNASSIGNED")),
+        }
+    ).drop(
+        "_code_key", "_name_key", "_mk", "_mn", "main_pincode", "_pk", "_m_state", "_m_district",
+        "_sk", "supp_pincode", "supp_state", "supp_district",
+    )
+
+
 def store_geo_enrichment(
     stores: DataFrame,
     store_map: DataFrame,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.months import full_month_label, is_month_label, month_start
 from shelfwise.functions.text import clean_text
 
+
 def file_versions(stock_files: DataFrame) -> DataFrame:
     """Every manifest row with its version number and whether it is the
     effective (latest) version of its (account_name, file_name)."""
@@ -38,9 +39,11 @@ def effective_files(stock_files: DataFrame) -> DataFrame:
 
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
-    """One row per (file_id, row_no): a sheet line that landed twice is an
-    exact copy, so any one of the copies is kept."""
-    return rows.dropDuplicates(["file_id", "row_no"])
+    """One row per (file_id, row_no). A sheet line that landed twice is an
+    exact copy in every column, so de-duplicating whole rows keeps exactly
+    one per (file_id, row_no); `distinct` plans a hash aggregate with
+    map-side combining, where dropDuplicates on a key would sort."""
+    return rows.distinct()
 
 
 def late_file_report(stock_files: DataFrame) -> DataFrame:

@@ -242,24 +242,20 @@ def build_model(conformed: DataFrame, category_map: DataFrame) -> StarModel:
     )
 
 
-MODEL_TABLES = ["conformed", "quarantine", "fact", "dim_store", "dim_product", "dim_date", "category_counts"]
+MODEL_TABLES = ["quarantine", "fact", "dim_store", "dim_product", "dim_date", "category_counts"]
 
 
 def write_model(conformed: DataFrame, category_map: DataFrame, out_dir: str) -> dict:
     """Gate on reconciliation, then publish the model tables as Parquet.
 
-    The conformed rows are checkpointed (to the session's shared checkpoint
-    folder) so that the gate and every published table see the same rows and
-    a lost executor recomputes from the checkpoint, not from the raw sheets.
-    Nothing under `out_dir` is written unless the gate passes. Returns the
-    reconciliation row.
+    `conformed` should be a stable input (a published conformed table or a
+    checkpoint), so the gate and every published table see the same rows and
+    a lost executor recomputes from it, not from the raw sheets. Nothing under
+    `out_dir` is written unless the gate passes. Returns the reconciliation
+    row.
     """
-    stable = conformed.checkpoint()
-    model = build_model(stable, category_map)
+    model = build_model(conformed, category_map)
     check = require_reconciled(reconcile(model.conformed, model.fact))
-    model.conformed.write.mode("overwrite").partitionBy("Report_Month", "Account_Name").parquet(
-        f"{out_dir}/conformed"
-    )
     model.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     model.fact.write.mode("overwrite").partitionBy("Date").parquet(f"{out_dir}/fact")
     model.dim_store.write.mode("overwrite").parquet(f"{out_dir}/dim_store")
@@ -269,21 +265,17 @@ def write_model(conformed: DataFrame, category_map: DataFrame, out_dir: str) ->
     return check
 
 
-def read_model(spark: SparkSession, out_dir: str, conformed_schema=None) -> StarModel:
-    """Model tables previously published by write_model."""
+def read_model(spark: SparkSession, out_dir: str, conformed: DataFrame) -> StarModel:
+    """Model tables previously published by write_model over `conformed`."""
 
     def rd(name: str) -> DataFrame:
         return spark.read.parquet(f"{out_dir}/{name}")
 
-    reader = spark.read if conformed_schema is None else spark.read.schema(conformed_schema)
-    conformed = reader.parquet(f"{out_dir}/conformed")
-    if conformed_schema is not None:
-        conformed = conformed.select(*conformed_schema.fieldNames())
     clean = main_clean(conformed)
     return StarModel(
         conformed=conformed,
         clean=clean,
-        quarantine=rd("quarantine"),
+        quarantine=rd("quarantine").select(*conformed.columns),
         staging=fact_staging(clean),
         fact=rd("fact").select(*FACT_COLUMNS),
         dim_store=rd("dim_store"),

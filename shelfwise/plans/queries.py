@@ -1,35 +1,84 @@
 """Runnable queries: each takes a SparkSession and the folder holding the
 delivered tables (`<root>/<table>.parquet`) and returns a DataFrame.
 
-They compose the operators into plans over the whole input. Nothing is
-collected to the driver except the one-row reconciliation check and the
-category-map key check; writes go to fresh folders under the session's
-checkpoint root.
+They compose the operators into plans over the whole input. Model queries
+read the published model of the folder (built once per session, see
+star_model). Nothing is collected to the driver except the one-row
+reconciliation check and the category-map key check; writes go to fresh
+folders under the session's checkpoint root.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import conform as cf
 from shelfwise.operators import analytics, geo, manifest, measures, model, quality
 from shelfwise.operators.model import StarModel
+from shelfwise.session import fresh_work_dir
 from shelfwise.sources.tables import StockInputs
 
 
+# Published tables per (application, delivery folder). Queries of one
+# session share one conform run and one gated model build instead of each
+# re-conforming the raw sheets; both live under the checkpoint root.
+_CONFORMED: dict[tuple[str, str], str] = {}
+_MODELS: dict[tuple[str, str], str] = {}
+
+
 def inputs(spark: SparkSession, root: str) -> StockInputs:
     return StockInputs(spark, root)
 
 
+def _key(spark: SparkSession, root: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, root.rstrip("/")
+
+
+def _read_conformed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(cf.CONFORMED_SCHEMA).parquet(path).select(*cf.CONFORMED_SCHEMA.fieldNames())
+
+
 def conformed_rows(spark: SparkSession, root: str) -> DataFrame:
-    return cf.conform_stock_feeds(inputs(spark, root))
+    """The published conformed rows of `root` (partitioned by month and
+    account), conformed on first use in the session."""
+    path = _CONFORMED.get(_key(spark, root))
+    if path is not None:
+        try:
+            return _read_conformed(spark, path)
+        except AnalysisException:
+            _CONFORMED.pop(_key(spark, root), None)
+    path = fresh_work_dir(spark, "conformed")
+    cf.write_conformed(cf.conform_stock_feeds(inputs(spark, root)), path)
+    _CONFORMED[_key(spark, root)] = path
+    return _read_conformed(spark, path)
+
+
+def remember_model(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Record a model published for `root` so later queries read it."""
+    _MODELS[_key(spark, root)] = out_dir
 
 
 def star_model(spark: SparkSession, root: str) -> StarModel:
-    """The model as lazy plans over the conformed rows of `root`."""
-    inp = inputs(spark, root)
-    return model.build_model(cf.conform_stock_feeds(inp), inp.category_map)
+    """The published model of `root`: built from the published conformed
+    rows, gated on reconciliation and written as Parquet; built on first use."""
+    conformed = conformed_rows(spark, root)
+    out = _MODELS.get(_key(spark, root))
+    if out is not None:
+        try:
+            return model.read_model(spark, out, conformed)
+        except AnalysisException:
+            _MODELS.pop(_key(spark, root), None)
+    out = fresh_work_dir(spark, "model")
+    model.write_model(conformed, inputs(spark, root).category_map, out)
+    remember_model(spark, root, out)
+    return model.read_model(spark, out, conformed)
+
+
+def _layout_rows(spark: SparkSession, root: str, layout: str) -> DataFrame:
+    files = inputs(spark, root).stock_files.where(F.col("layout") == layout).select("file_id")
+    return conformed_rows(spark, root).join(files, "file_id", "left_semi").select(*cf.LINEAGE, *cf.LAYOUT_COLUMNS)
 
 
 def _line_counts(inp: StockInputs) -> DataFrame:
@@ -47,15 +96,15 @@ def conform_stock_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_layout_a(spark: SparkSession, root: str) -> DataFrame:
-    return cf.conform_layout(inputs(spark, root), "A").select(*cf.LINEAGE, *cf.LAYOUT_COLUMNS)
+    return _layout_rows(spark, root, "A")
 
 
 def conform_layout_b(spark: SparkSession, root: str) -> DataFrame:
-    return cf.conform_layout(inputs(spark, root), "B").select(*cf.LINEAGE, *cf.LAYOUT_COLUMNS)
+    return _layout_rows(spark, root, "B")
 
 
 def conform_layout_c(spark: SparkSession, root: str) -> DataFrame:
-    return cf.conform_layout(inputs(spark, root), "C").select(*cf.LINEAGE, *cf.LAYOUT_COLUMNS)
+    return _layout_rows(spark, root, "C")
 
 
 def store_geo_enrichment(spark: SparkSession, root: str) -> DataFrame:
@@ -71,8 +120,7 @@ def numeric_coercion_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_city_state(spark: SparkSession, root: str) -> DataFrame:
-    inp = inputs(spark, root)
-    return geo.keyword_city_state(cf.conform_stock_feeds(inp), inp.city_keywords)
+    return geo.keyword_city_state(conformed_rows(spark, root), inputs(spark, root).city_keywords)
 
 
 def lookup_key_check(spark: SparkSession, root: str) -> DataFrame:
@@ -132,9 +180,7 @@ def category_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmapped_categories(spark: SparkSession, root: str) -> DataFrame:
-    inp = inputs(spark, root)
-    m = model.build_model(cf.conform_stock_feeds(inp), inp.category_map)
-    return model.unmapped_categories(m.category_counts, inp.category_map)
+    return model.unmapped_categories(star_model(spark, root).category_counts, inputs(spark, root).category_map)
 
 
 def reconcile_model(spark: SparkSession, root: str) -> DataFrame:
@@ -254,15 +300,11 @@ def product_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sku_rekey_fact(spark: SparkSession, root: str) -> DataFrame:
-    inp = inputs(spark, root)
-    m = model.build_model(cf.conform_stock_feeds(inp), inp.category_map)
-    return quality.sku_rekey_fact(m, inp.sku_reference)
+    return quality.sku_rekey_fact(star_model(spark, root), inputs(spark, root).sku_reference)
 
 
 def sku_not_found_report(spark: SparkSession, root: str) -> DataFrame:
-    inp = inputs(spark, root)
-    m = model.build_model(cf.conform_stock_feeds(inp), inp.category_map)
-    return quality.sku_not_found_report(m, inp.sku_reference)
+    return quality.sku_not_found_report(star_model(spark, root), inputs(spark, root).sku_reference)
 
 
 def quarantine_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -309,8 +351,7 @@ def unit_cost_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_code_components(spark: SparkSession, root: str) -> DataFrame:
-    inp = inputs(spark, root)
-    return analytics.product_code_components(model.main_clean(cf.conform_stock_feeds(inp)), inp.sku_reference)
+    return analytics.product_code_components(star_model(spark, root).clean, inputs(spark, root).sku_reference)
 
 
 def store_assortment_similarity(spark: SparkSession, root: str) -> DataFrame:
@@ -327,5 +368,4 @@ def dead_stock_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 def therapy_area_suggestion(spark: SparkSession, root: str) -> DataFrame:
     inp = inputs(spark, root)
-    clean = model.main_clean(cf.conform_stock_feeds(inp))
-    return analytics.therapy_area_suggestion(clean, inp.category_map, inp.sku_reference)
+    return analytics.therapy_area_suggestion(star_model(spark, root).clean, inp.category_map, inp.sku_reference)

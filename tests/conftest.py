@@ -39,3 +39,24 @@ def small() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def odd_mapped() -> str:
+    """The odd tables with the category map reduced to its first row per
+    Category (the raw odd map repeats keys, which the model rejects)."""
+    import duckdb
+
+    src = Path(data_dir("odd"))
+    dst = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp")) / "odd_mapped"
+    dst.mkdir()
+    for f in src.glob("*.parquet"):
+        if f.name != "category_map.parquet":
+            (dst / f.name).symlink_to(f)
+    duckdb.execute(
+        f"""COPY (SELECT Category, Clean_Therapy_Area FROM (
+              SELECT *, row_number() OVER (PARTITION BY Category ORDER BY file_row_number) AS rn
+              FROM read_parquet('{src / "category_map.parquet"}', file_row_number = true)) WHERE rn = 1)
+            TO '{dst / "category_map.parquet"}' (FORMAT parquet)"""
+    )
+    return str(dst)

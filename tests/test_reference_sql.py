@@ -6,13 +6,14 @@ from __future__ import annotations
 import pytest
 
 from compare import compare
-from shelfwise.plans import queries as q
+from shelfwise.operators.model import DuplicateKeyError
+from shelfwise.plans import jobs, queries as q
 from shelfwise.plans.reference_sql import BY_QUERY
 
 # Queries whose Spark form is a write job; their plan form is compared instead.
 PLAN_FORM = {"build_inventory_model": q.fact_inventory}
 
-CONFORM_NAMES = ["conform_stock_feeds", "store_geo_enrichment", "load_row_counts"]
+SMALL_NAMES = ["conform_stock_feeds", "store_geo_enrichment", "load_row_counts", "dim_store", "mom_movement"]
 
 
 def run(spark, name, root):
@@ -21,10 +22,19 @@ def run(spark, name, root):
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_matches_reference_sql_on_odd_tables(spark, odd, name):
-    assert compare(run(spark, name, odd), odd, BY_QUERY[name]) == []
+def test_matches_reference_sql_on_odd_tables(spark, odd_mapped, name):
+    assert compare(run(spark, name, odd_mapped), odd_mapped, BY_QUERY[name]) == []
 
 
-@pytest.mark.parametrize("name", CONFORM_NAMES)
+@pytest.mark.parametrize("name", SMALL_NAMES)
 def test_matches_reference_sql_on_small_tables(spark, small, name):
     assert compare(run(spark, name, small), small, BY_QUERY[name]) == []
+
+
+def test_model_build_fails_on_repeated_category_key(spark, odd):
+    with pytest.raises(DuplicateKeyError):
+        jobs.build_inventory_model(spark, odd)
+
+
+def test_conform_does_not_need_the_category_map(spark, odd):
+    assert compare(q.conform_stock_feeds(spark, odd), odd, BY_QUERY["conform_stock_feeds"]) == []
