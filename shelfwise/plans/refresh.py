@@ -159,7 +159,9 @@ class MonthlyRefresh:
         staging = md.fact_staging(clean)
         fact = md.fact_inventory(staging)
         md.require_reconciled(md.reconcile(touched, fact))
+        schemas = {}
         for name, df in month_partials(clean).items():
+            schemas[name] = df.schema
             df.write.mode("overwrite").options(**_DYNAMIC).partitionBy("Report_Month").parquet(
                 self.path(f"partials/{name}")
             )
@@ -167,7 +169,7 @@ class MonthlyRefresh:
         md.quarantine_negative(touched).write.mode("overwrite").options(**_DYNAMIC).partitionBy(
             "Report_Month"
         ).parquet(self.path("model/quarantine"))
-        partials = {n: spark.read.parquet(self.path(f"partials/{n}")) for n in month_partials(clean)}
+        partials = {n: spark.read.schema(sc).parquet(self.path(f"partials/{n}")) for n, sc in schemas.items()}
         dims = dims_from_partials(partials, cmap)
         snapshot = f"dims-{uuid.uuid4().hex}"
         for name, df in dims.items():
