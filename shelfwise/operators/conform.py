@@ -53,6 +53,18 @@ NUMERIC_SOURCES = {
 }
 
 
+# Sheet cells each layout reads; other cells (such as the second n_bal_qty)
+# are pruned at the scan.
+LAYOUT_CELLS = {
+    "A": ["c_br_code", "c_name", "State", "City", "c_item_code", "c_name_2", "item_category_class_name",
+          "c_mfac_name", "n_bal_qty", "n_pur_amt", "n_mrp_amt"],
+    "B": ["StoreId", "StoreName", "Pincode", "State", "City", "ProductId", "ProductName", "AuditForm",
+          "ManufacturerName", "AvailableQty", "Cost_Value_E_Tax", "MRP_Value"],
+    "C": ["brcode", "brname", "i_code", "i_name", "Category", "Cat_Class_Name", "Manufacturer_Name",
+          "MFG_GR_name", "StkQty", "StkValue"],
+}
+
+
 def _has_header(name: str) -> Column:
     return F.exists("header", lambda h: clean_text(h) == F.lit(name))
 
@@ -70,7 +82,8 @@ def effective_lines(inputs: StockInputs, layout: str, files: DataFrame | None =
         _has_header("Manufacturer_Name").alias("_has_mfr"),
         _has_header("MFG_GR_name").alias("_has_mfg_group"),
     )
-    return distinct_lines(inputs.rows(layout).join(tags, "file_id"))
+    cells = [c for c in inputs.rows(layout).columns if c in LAYOUT_CELLS[layout]]
+    return distinct_lines(inputs.rows(layout).select(*LINEAGE, *cells).join(tags, "file_id"))
 
 
 def _finish(df: DataFrame, qty: Column, cost: Column, mrp: Column) -> DataFrame:

@@ -28,10 +28,13 @@ def file_versions(stock_files: DataFrame) -> DataFrame:
 
 
 def effective_files(stock_files: DataFrame) -> DataFrame:
-    """Latest version of each file, with the normalised month label and date."""
+    """Latest version of each file, with the normalised month label and date.
+    A latest version that fails the manifest checks is left out, so its file
+    contributes nothing rather than an earlier version."""
     return (
         file_versions(stock_files)
         .where("effective")
+        .where(manifest_problem().isNull())
         .drop("version", "effective")
         .withColumn("Report_Month", full_month_label("report_month"))
         .withColumn("month", month_start("report_month"))
@@ -116,29 +119,35 @@ def _has_required(layout: str) -> F.Column:
     return cond
 
 
+def manifest_problem(layout_col: str = "layout") -> F.Column:
+    """The first failing manifest-only check of a file, or NULL: month label,
+    sheet name, then required header columns."""
+    sheet = clean_text("sheet_name")
+    layout = F.col(layout_col)
+    wrong_sheet = (
+        ((layout == "A") & (F.coalesce(F.col("sheet_name"), F.lit("")) != "Sheet1"))
+        | ((layout == "B") & (F.coalesce(sheet, F.lit("")) != "Store_SOH"))
+    )
+    missing = F.lit(False)
+    for name in REQUIRED_COLUMNS:
+        missing = F.when(layout == name, ~_has_required(name)).otherwise(missing)
+    return (
+        F.when(~is_month_label("report_month"), "bad_month")
+        .when(wrong_sheet, "wrong_sheet")
+        .when(missing, "missing_columns")
+    )
+
+
 def validate_stock_files(stock_files: DataFrame, line_counts: DataFrame) -> DataFrame:
     """Files to reject before conforming, with the first failing check.
 
     Checks in order: month label, sheet name, required header columns, and
     whether the file has any sheet lines.
     """
-    sheet = clean_text("sheet_name")
-    wrong_sheet = (
-        ((F.col("layout") == "A") & (F.coalesce(F.col("sheet_name"), F.lit("")) != "Sheet1"))
-        | ((F.col("layout") == "B") & (F.coalesce(sheet, F.lit("")) != "Store_SOH"))
-    )
-    missing = F.lit(False)
-    for layout in REQUIRED_COLUMNS:
-        missing = F.when(F.col("layout") == layout, ~_has_required(layout)).otherwise(missing)
     counted = stock_files.join(line_counts, "file_id", "left").withColumn(
         "rows", F.coalesce("rows", F.lit(0)).cast("bigint")
     )
-    problem = (
-        F.when(~is_month_label("report_month"), "bad_month")
-        .when(wrong_sheet, "wrong_sheet")
-        .when(missing, "missing_columns")
-        .when(F.col("rows") == 0, "empty")
-    )
+    problem = F.coalesce(manifest_problem(), F.when(F.col("rows") == 0, "empty"))
     return (
         counted.withColumn("problem", problem)
         .where(F.col("problem").isNotNull())

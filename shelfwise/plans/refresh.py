@@ -3,8 +3,9 @@ model, idempotently, and recompute the dashboard tables.
 
 State under the work folder:
 
-- `conformed/`  conformed rows partitioned by logical file (account, file
-  name); a refresh overwrites only the partitions of files it loads, with a
+- `conformed/`  conformed rows partitioned by month and logical file
+  (account, file name); a refresh overwrites only the partitions of files it
+  loads, and reads back only the months it touched, with a
   tombstone row per partition so a version without lines still retracts the
   old one;
 - `partials/`   small per-month aggregates (fact rows, first rows and
@@ -26,10 +27,11 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from shelfwise.functions.months import month_start
 from shelfwise.operators import measures, model as md, quality
-from shelfwise.operators.conform import CONFORMED_COLUMNS, LINEAGE, conform_stock_feeds
+from shelfwise.operators.conform import CONFORMED_COLUMNS, CONFORMED_SCHEMA, LINEAGE, conform_stock_feeds
 from shelfwise.operators.manifest import effective_files
 from shelfwise.session import fresh_work_dir
 from shelfwise.sources.tables import FrameInputs, StockInputs
@@ -112,7 +114,11 @@ class MonthlyRefresh:
         return log.select("file_id") if log is not None else self.spark.createDataFrame([], "file_id bigint")
 
     def conformed(self) -> DataFrame:
-        df = self.spark.read.parquet(self.path("conformed"))
+        """Current conformed rows; a month filter prunes to that month's folders."""
+        schema = StructType(
+            CONFORMED_SCHEMA.fields + [StructField("_tomb", BooleanType()), StructField("_file", StringType())]
+        )
+        df = self.spark.read.schema(schema).parquet(self.path("conformed"))
         return df.where(~F.col("_tomb")).select(*LINEAGE, *CONFORMED_COLUMNS)
 
     def run(self, manifest: DataFrame | None = None) -> DataFrame:
@@ -135,11 +141,15 @@ class MonthlyRefresh:
         conformed = conform_stock_feeds(FrameInputs(spark, self.root, seen, rows), files=eff.drop("_file"))
         keyed = conformed.join(eff.select("file_id", "_file"), "file_id").withColumn("_tomb", F.lit(False))
         tombs = eff.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in conformed.schema.fields], "_file"
+            *[
+                F.col("Report_Month") if f.name == "Report_Month" else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in conformed.schema.fields
+            ],
+            "_file",
         ).withColumn("_tomb", F.lit(True))
-        keyed.unionByName(tombs).write.mode("overwrite").options(**_DYNAMIC).partitionBy("_file").parquet(
-            self.path("conformed")
-        )
+        keyed.unionByName(tombs).write.mode("overwrite").options(**_DYNAMIC).partitionBy(
+            "Report_Month", "_file"
+        ).parquet(self.path("conformed"))
         months = (
             seen.join(affected, ["account_name", "file_name"], "left_semi")
             .select(F.date_format(month_start("report_month"), "MMMM yyyy").alias("Report_Month"))
@@ -154,7 +164,10 @@ class MonthlyRefresh:
         """Rebuild the touched months' partials and fact, gate, then publish."""
         spark = self.spark
         cmap = md.checked_category_map(category_map)
-        touched = self.conformed().join(F.broadcast(months), "Report_Month", "left_semi").checkpoint()
+        # A refresh touches a handful of months; filtering on the labels
+        # prunes the month folders of the conformed table at planning time.
+        labels = [r["Report_Month"] for r in months.collect()]
+        touched = self.conformed().where(F.col("Report_Month").isin(labels)).checkpoint()
         clean = md.main_clean(touched)
         staging = md.fact_staging(clean)
         fact = md.fact_inventory(staging)

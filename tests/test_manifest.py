@@ -63,3 +63,11 @@ def test_resolve_file_columns(files):
     assert (a.store_name_pos, a.product_name_pos, a.qty_pos, a.dropped_qty_pos) == (1, 5, 8, 9)
     c = got[4]
     assert (c.category_source, c.manufacturer_source) == ("Cat_Class_Name", "default")
+
+
+def test_rejected_latest_version_contributes_nothing(spark, files):
+    from shelfwise.operators.manifest import effective_files
+
+    got = {r.file_id for r in effective_files(files).collect()}
+    # 4 has a bad month label, 5 the wrong sheet, 6 lacks columns; 1 is superseded by 2.
+    assert got == {2, 3, 7}
