@@ -589,6 +589,236 @@ LATE_FILE_REPORT_SQL = f"""SELECT file_id, account_name, file_name, {_month('rep
        row_number() OVER (PARTITION BY account_name, file_name ORDER BY received_at DESC, file_id DESC) = 1 AS effective
 FROM stock_files"""
 
+
+_SEQ_ORDER = "Report_Month, Account_Name, Store_Name NULLS LAST, file_id, row_no"
+_EXPORT_COLS = (
+    "Report_Month, Account_Name, Store_Code, Store_Name, Pincode, State, City, Product_Code, Product_Name, "
+    "Category, Manufacturer_Name, Stock_Qty, Stock_Cost_Value, Stock_MRP_Value, Unit_Cost"
+)
+EXPORT_CONFORMED_CSV_SQL = _with(
+    CONFORMED_CTES, f"SELECT row_number() OVER (ORDER BY {_SEQ_ORDER}) AS seq, {_EXPORT_COLS} FROM conformed"
+)
+PREVIEW_CONFORMED_ROWS_SQL = _with(
+    CONFORMED_CTES,
+    f"""SELECT * FROM (SELECT row_number() OVER (ORDER BY {_SEQ_ORDER}) AS seq, {_EXPORT_COLS} FROM conformed)
+WHERE seq <= 50000""",
+)
+
+_LINE_COUNTS = """line_counts AS (
+  SELECT file_id, count(*) AS rows FROM (
+    SELECT DISTINCT file_id, row_no FROM stock_rows_a UNION SELECT DISTINCT file_id, row_no FROM stock_rows_b
+    UNION SELECT DISTINCT file_id, row_no FROM stock_rows_c) GROUP BY file_id)"""
+
+SUPERSEDED_FILE_REPORT_SQL = f"""WITH {_LINE_COUNTS},
+v AS (SELECT *, row_number() OVER (PARTITION BY account_name, file_name ORDER BY received_at DESC, file_id DESC) AS rn
+      FROM stock_files)
+SELECT o.file_id, o.file_name, o.account_name, n.file_id AS replaced_by,
+       coalesce(co.rows, 0) AS old_rows, coalesce(cn.rows, 0) AS new_rows,
+       CAST(floor((epoch(n.received_at) - epoch(o.received_at)) / 86400) AS INTEGER) AS delay_days
+FROM v o JOIN v n ON o.account_name = n.account_name AND o.file_name = n.file_name AND n.rn = 1
+LEFT JOIN line_counts co ON co.file_id = o.file_id
+LEFT JOIN line_counts cn ON cn.file_id = n.file_id
+WHERE o.rn > 1"""
+
+_MONTH_OK = (
+    "regexp_full_match(report_month, '(January|February|March|April|May|June|July|August|September|October|"
+    "November|December|Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4}')"
+)
+
+
+def _count_header(name: str) -> str:
+    return f"len(list_filter(list_transform(header, lambda h: {_t('h')}), lambda h: h = '{name}'))"
+
+
+_MISSING = {
+    "A": [("c_br_code", 1), ("c_name", 2), ("c_item_code", 1), ("n_bal_qty", 1), ("n_pur_amt", 1), ("n_mrp_amt", 1)],
+    "B": [("StoreId", 1), ("StoreName", 1), ("ProductId", 1), ("AvailableQty", 1), ("Cost_Value_E_Tax", 1)],
+    "C": [("brcode", 1), ("brname", 1), ("i_code", 1), ("i_name", 1), ("StkQty", 1), ("StkValue", 1)],
+}
+
+
+def _missing_sql() -> str:
+    parts = []
+    for layout, cols in _MISSING.items():
+        cond = " OR ".join(f"{_count_header(n)} < {k}" for n, k in cols)
+        parts.append(f"(layout = '{layout}' AND ({cond}))")
+    return " OR ".join(parts)
+
+
+VALIDATE_STOCK_FILES_SQL = f"""WITH {_LINE_COUNTS}
+SELECT * FROM (
+  SELECT f.file_id, f.file_name, f.account_name,
+         CASE WHEN NOT coalesce({_MONTH_OK}, false) THEN 'bad_month'
+              WHEN (layout = 'A' AND coalesce(sheet_name, '') <> 'Sheet1')
+                OR (layout = 'B' AND coalesce({_t('sheet_name')}, '') <> 'Store_SOH') THEN 'wrong_sheet'
+              WHEN {_missing_sql()} THEN 'missing_columns'
+              WHEN coalesce(c.rows, 0) = 0 THEN 'empty' END AS problem,
+         coalesce(c.rows, 0) AS rows
+  FROM stock_files f LEFT JOIN line_counts c ON c.file_id = f.file_id)
+WHERE problem IS NOT NULL"""
+
+LOOKUP_KEY_CHECK_SQL = f"""SELECT 'store_map' AS lookup, concat_ws('|', {_code_key('branch')}, {_name_key('BR_Name')}) AS key,
+       count(*) AS rows, min(row_no) AS kept_row_no
+FROM store_map WHERE lower({_t('Chain_Name')}) = 'orvita health' GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'store_geo_supplement', {_code_key(_nt('Store_Code'))}, count(*), min(row_no)
+FROM store_geo_supplement GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'pincode_master', {_t('Pin_Code')}, count(*), min(row_no) FROM pincode_master GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'category_map', Category, count(*), CAST(NULL AS BIGINT) FROM category_map GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'sku_reference', {_t('Product_Code')}, count(*), CAST(NULL AS BIGINT) FROM sku_reference GROUP BY 2 HAVING count(*) > 1"""
+
+SPOT_CHECK_SQL = _with(
+    MODEL_CTES,
+    f""", raw AS (
+  SELECT Store_Code, Product_Code, {_month('Report_Month')} AS d, count(*) AS raw_rows,
+         sum(Stock_Qty) AS raw_qty, sum(Stock_Cost_Value) AS raw_cost
+  FROM conformed GROUP BY 1, 2, 3),
+fa AS (SELECT Store_Code, Product_Code, Date AS d, sum(Stock_Qty) AS fq, sum(Stock_Cost_Value) AS fc FROM fact GROUP BY 1, 2, 3)
+SELECT coalesce(r.Store_Code, f.Store_Code) AS Store_Code, coalesce(r.Product_Code, f.Product_Code) AS Product_Code,
+       strftime(coalesce(r.d, f.d), '%B %Y') AS Report_Month, coalesce(r.raw_rows, 0) AS raw_rows,
+       CAST(r.raw_qty AS DECIMAL(28,2)) AS raw_qty, CAST(r.raw_cost AS DECIMAL(28,2)) AS raw_cost,
+       CAST(f.fq AS DECIMAL(28,2)) AS fact_qty, CAST(f.fc AS DECIMAL(28,2)) AS fact_cost,
+       CAST(coalesce(r.raw_cost, 0) - coalesce(f.fc, 0) AS DECIMAL(28,2)) AS diff_cost
+FROM raw r FULL OUTER JOIN fa f
+  ON r.d = f.d AND r.Store_Code IS NOT DISTINCT FROM f.Store_Code AND r.Product_Code IS NOT DISTINCT FROM f.Product_Code""",
+)
+
+MISSING_STORE_SNAPSHOTS_SQL = _with(
+    MODEL_CTES,
+    """, sm AS (SELECT Date, Store_Code, Store_Account AS Account_Name, sum(Stock_Cost_Value) AS cost
+           FROM ef GROUP BY 1, 2, 3),
+am AS (SELECT DISTINCT Date, Account_Name FROM sm)
+SELECT a.Date, p.Store_Code, p.Account_Name, CAST(p.cost AS DECIMAL(28,2)) AS last_cost
+FROM sm p JOIN am a ON a.Date = CAST(p.Date + INTERVAL 1 MONTH AS DATE) AND a.Account_Name IS NOT DISTINCT FROM p.Account_Name
+WHERE NOT EXISTS (SELECT 1 FROM sm c WHERE c.Date = a.Date AND c.Store_Code IS NOT DISTINCT FROM p.Store_Code)""",
+)
+
+DEAD_STOCK_STREAKS_SQL = _with(
+    MODEL_CTES,
+    """, p AS (SELECT Store_Code, Product_Code, Date, year(Date) * 12 + month(Date) AS mi,
+                  CAST(q AS DECIMAL(28,2)) AS qty, CAST(v AS DECIMAL(28,2)) AS value FROM pairs),
+s AS (SELECT *, CASE WHEN lag(mi) OVER w = mi - 1 AND lag(qty) OVER w = qty THEN 0 ELSE 1 END AS st
+      FROM p WINDOW w AS (PARTITION BY Store_Code, Product_Code ORDER BY mi)),
+r AS (SELECT *, sum(st) OVER (PARTITION BY Store_Code, Product_Code ORDER BY mi) AS run FROM s)
+SELECT Store_Code, Product_Code, min(Date) AS start_date, max(Date) AS end_date, CAST(count(*) AS INTEGER) AS months,
+       any_value(qty) AS qty, arg_max(value, mi) AS last_value
+FROM r GROUP BY Store_Code, Product_Code, run HAVING count(*) >= 2""",
+)
+
+ABC_CLASS_MIGRATION_SQL = _with(
+    MODEL_CTES,
+    """, months AS (SELECT d.Date FROM dim_date d JOIN dim_date p ON p.Date = CAST(d.Date - INTERVAL 1 MONTH AS DATE)),
+names AS (
+  SELECT m.Date, a.Product_Name FROM months m JOIN abc a ON a.Date = m.Date
+  UNION
+  SELECT m.Date, a.Product_Name FROM months m JOIN abc a ON a.Date = CAST(m.Date - INTERVAL 1 MONTH AS DATE))
+SELECT n.Date, coalesce(p.abc, 'NONE') AS from_class, coalesce(c.abc, 'NONE') AS to_class, count(*) AS products,
+       CAST(coalesce(sum(c.value), 0) AS DECIMAL(28,2)) AS value
+FROM names n
+LEFT JOIN abc c ON c.Date = n.Date AND c.Product_Name IS NOT DISTINCT FROM n.Product_Name
+LEFT JOIN abc p ON p.Date = CAST(n.Date - INTERVAL 1 MONTH AS DATE) AND p.Product_Name IS NOT DISTINCT FROM n.Product_Name
+GROUP BY 1, 2, 3""",
+)
+
+CHAIN_SCORECARD_SQL = _with(
+    MODEL_CTES,
+    """, accts AS (SELECT Account_Name, count(*) AS n FROM dim_store GROUP BY 1),
+cost AS (SELECT Date, Store_Account AS a, sum(Stock_Cost_Value) AS c FROM ef GROUP BY 1, 2),
+stocked AS (SELECT Date, Store_Account AS a, count(DISTINCT Store_Code) AS s FROM ef WHERE Stock_Qty > 0 GROUP BY 1, 2),
+dead AS (SELECT m.Date, s.Account_Name AS a, sum(m.value) AS dv FROM movement m
+         JOIN dim_store s ON m.Store_Code IS NOT DISTINCT FROM s.Store_Code WHERE m.flag = 'Dead' GROUP BY 1, 2),
+quar AS (SELECT """ + _month("q.Report_Month") + """ AS Date, s.Account_Name AS a, sum(q.Stock_Cost_Value) AS qc
+         FROM quarantine q JOIN dim_store s ON q.Store_Code IS NOT DISTINCT FROM s.Store_Code GROUP BY 1, 2)
+SELECT d.Date, x.Account_Name, CAST(coalesce(c.c, 0) AS DECIMAL(28,2)) AS cost,
+       CAST(coalesce(st.s, 0) AS DOUBLE) / nullif(x.n, 0) AS coverage,
+       CAST(coalesce(dd.dv, 0) AS DECIMAL(28,2)) AS dead_value,
+       CASE WHEN coalesce(c.c, 0) <> 0 THEN CAST(coalesce(dd.dv, 0) AS DOUBLE) / CAST(c.c AS DOUBLE) END AS dead_share,
+       CAST(coalesce(q.qc, 0) AS DECIMAL(28,2)) AS quarantined_cost
+FROM dim_date d CROSS JOIN accts x
+LEFT JOIN cost c ON c.Date = d.Date AND c.a IS NOT DISTINCT FROM x.Account_Name
+LEFT JOIN stocked st ON st.Date = d.Date AND st.a IS NOT DISTINCT FROM x.Account_Name
+LEFT JOIN dead dd ON dd.Date = d.Date AND dd.a IS NOT DISTINCT FROM x.Account_Name
+LEFT JOIN quar q ON q.Date = d.Date AND q.a IS NOT DISTINCT FROM x.Account_Name""",
+)
+
+SKU_NOT_FOUND_REPORT_SQL = _with(
+    MODEL_CTES,
+    f""", sku AS (SELECT {_t('Product_Code')} AS code FROM sku_reference)
+SELECT f.Product_Code, p.Product_Name, CAST(sum(f.Stock_Cost_Value) AS DECIMAL(28,2)) AS cost,
+       count(DISTINCT f.Date) AS months
+FROM fact f LEFT JOIN dim_product p ON f.Product_Code IS NOT DISTINCT FROM p.Product_Code
+WHERE NOT EXISTS (SELECT 1 FROM sku s WHERE s.code = regexp_replace(f.Product_Code, '[.]0$', ''))
+GROUP BY f.Product_Code, p.Product_Name""",
+)
+
+PRODUCT_NAME_CONFLICTS_SQL = _with(
+    MODEL_CTES,
+    """SELECT c.Product_Code,
+       list_sort(list(DISTINCT c.Product_Name) FILTER (WHERE c.Product_Name IS NOT NULL)) AS names, any_value(p.Product_Name) AS first_name,
+       count(DISTINCT c.Report_Month) AS months
+FROM clean c LEFT JOIN dim_product p ON c.Product_Code IS NOT DISTINCT FROM p.Product_Code
+GROUP BY c.Product_Code HAVING count(DISTINCT c.Product_Name) >= 2""",
+)
+
+STORE_DRILLTHROUGH_SQL = _with(
+    MODEL_CTES,
+    """, place AS (SELECT State, City FROM dim_store GROUP BY 1, 2
+               ORDER BY count(*) DESC, State NULLS LAST, City NULLS LAST LIMIT 1),
+chosen AS (SELECT s.Store_Code, s.Store_Name FROM dim_store s JOIN place p
+           ON s.State IS NOT DISTINCT FROM p.State AND s.City IS NOT DISTINCT FROM p.City),
+dead AS (SELECT Date, Store_Code, count(*) AS n FROM movement WHERE flag = 'Dead' GROUP BY 1, 2)
+SELECT f.Date, f.Store_Code, c.Store_Name, CAST(sum(f.Stock_Cost_Value) AS DECIMAL(28,2)) AS cost,
+       CAST(sum(f.Stock_Qty) AS DECIMAL(28,2)) AS qty, count(DISTINCT f.Product_Code) AS skus,
+       coalesce(any_value(d.n), 0) AS dead_pairs
+FROM fact f JOIN chosen c ON f.Store_Code IS NOT DISTINCT FROM c.Store_Code
+LEFT JOIN dead d ON d.Date = f.Date AND d.Store_Code IS NOT DISTINCT FROM f.Store_Code
+GROUP BY f.Date, f.Store_Code, c.Store_Name""",
+)
+
+CATEGORY_MAP_TEMPLATE_MERGE_SQL = _with(
+    MODEL_CTES,
+    """, counts AS (SELECT Category, count(*) AS Row_Count FROM clean GROUP BY Category)
+SELECT m.Category, m.Clean_Therapy_Area, false AS new, c.Row_Count
+FROM category_map m LEFT JOIN counts c ON c.Category = m.Category
+UNION ALL
+SELECT c.Category, CAST(NULL AS VARCHAR), true, c.Row_Count FROM counts c
+WHERE c.Category IS NOT NULL AND NOT EXISTS (SELECT 1 FROM category_map m WHERE m.Category = c.Category)""",
+)
+
+STORE_ATTRIBUTE_HISTORY_SQL = _with(
+    MODEL_CTES,
+    """, firsts AS (
+  SELECT * FROM (
+    SELECT Store_Code, """ + _month("Report_Month") + """ AS m, Store_Name, Account_Name, State, City, Pincode,
+           row_number() OVER (PARTITION BY Store_Code, Report_Month
+                              ORDER BY Account_Name, Store_Name NULLS LAST, file_id, row_no) AS rn
+    FROM clean) WHERE rn = 1),
+flagged AS (
+  SELECT *, lag(struct_pack(Store_Name, Account_Name, State, City, Pincode)) OVER w AS prev
+  FROM firsts WINDOW w AS (PARTITION BY Store_Code ORDER BY m)),
+starts AS (
+  SELECT * FROM flagged
+  WHERE prev IS NULL OR prev IS DISTINCT FROM struct_pack(Store_Name, Account_Name, State, City, Pincode))
+SELECT Store_Code, m AS valid_from,
+       CAST(lead(m) OVER (PARTITION BY Store_Code ORDER BY m) - INTERVAL 1 MONTH AS DATE) AS valid_to,
+       Store_Name, Account_Name, State, City, Pincode
+FROM starts""",
+)
+
+STREAM_RUNNING_TOTALS_SQL = _with(
+    CONFORMED_CTES,
+    """SELECT Report_Month, Account_Name, count(*) AS rows, CAST(sum(Stock_Cost_Value) AS DECIMAL(28,2)) AS cost
+FROM conformed GROUP BY Report_Month, Account_Name""",
+)
+
+STREAM_FILE_ARRIVAL_STATUS_SQL = f"""SELECT account_name, {_month('report_month')} AS month, count(DISTINCT file_name) AS files,
+       count(*) AS versions, count(*) - count(DISTINCT file_name) AS resent,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM stock_files GROUP BY 1, 2"""
+
 # Every statement above, by the query name it checks.
 BY_QUERY = {
     "conform_stock_feeds": CONFORM_STOCK_FEEDS_SQL,
@@ -601,6 +831,7 @@ BY_QUERY = {
     "quarantine_negative": QUARANTINE_NEGATIVE_SQL,
     "fact_staging": FACT_STAGING_SQL,
     "build_inventory_model": FACT_SQL,
+    "monthly_refresh": FACT_SQL,
     "dim_store": DIM_STORE_SQL,
     "dim_product": DIM_PRODUCT_SQL,
     "dim_date": DIM_DATE_SQL,
@@ -635,4 +866,24 @@ BY_QUERY = {
     "new_vanished_counts": NEW_VANISHED_COUNTS_SQL,
     "keyword_city_state": KEYWORD_CITY_STATE_SQL,
     "late_file_report": LATE_FILE_REPORT_SQL,
+    "export_conformed_csv": EXPORT_CONFORMED_CSV_SQL,
+    "load_conformed_csv": EXPORT_CONFORMED_CSV_SQL,
+    "preview_conformed_rows": PREVIEW_CONFORMED_ROWS_SQL,
+    "superseded_file_report": SUPERSEDED_FILE_REPORT_SQL,
+    "validate_stock_files": VALIDATE_STOCK_FILES_SQL,
+    "lookup_key_check": LOOKUP_KEY_CHECK_SQL,
+    "spot_check": SPOT_CHECK_SQL,
+    "missing_store_snapshots": MISSING_STORE_SNAPSHOTS_SQL,
+    "dead_stock_streaks": DEAD_STOCK_STREAKS_SQL,
+    "abc_class_migration": ABC_CLASS_MIGRATION_SQL,
+    "chain_scorecard": CHAIN_SCORECARD_SQL,
+    "sku_not_found_report": SKU_NOT_FOUND_REPORT_SQL,
+    "product_name_conflicts": PRODUCT_NAME_CONFLICTS_SQL,
+    "store_drillthrough": STORE_DRILLTHROUGH_SQL,
+    "category_map_template_merge": CATEGORY_MAP_TEMPLATE_MERGE_SQL,
+    "store_attribute_history": STORE_ATTRIBUTE_HISTORY_SQL,
+    "stream_running_totals": STREAM_RUNNING_TOTALS_SQL,
+    "stream_file_arrival_status": STREAM_FILE_ARRIVAL_STATUS_SQL,
+    "stream_stock_arrivals": CONFORM_STOCK_FEEDS_SQL,
+    "stream_dead_stock_alerts": DEAD_STOCK_LIST_SQL,
 }

@@ -7,21 +7,24 @@ import pytest
 
 from compare import compare
 from shelfwise.operators.model import DuplicateKeyError
-from shelfwise.plans import jobs, queries as q
+from shelfwise.plans import jobs, queries as q, refresh
 from shelfwise.plans.reference_sql import BY_QUERY
 
 # Queries whose Spark form is a write job; their plan form is compared instead.
 PLAN_FORM = {"build_inventory_model": q.fact_inventory}
 
+# Streaming queries are compared in test_streaming, where arrival order varies.
+BATCH_NAMES = sorted(n for n in BY_QUERY if not n.startswith("stream_"))
+
 SMALL_NAMES = ["conform_stock_feeds", "store_geo_enrichment", "load_row_counts", "dim_store", "mom_movement"]
 
 
 def run(spark, name, root):
-    fn = PLAN_FORM.get(name) or getattr(q, name)
+    fn = PLAN_FORM.get(name) or getattr(q, name, None) or getattr(jobs, name, None) or getattr(refresh, name)
     return fn(spark, root)
 
 
-@pytest.mark.parametrize("name", sorted(BY_QUERY))
+@pytest.mark.parametrize("name", BATCH_NAMES)
 def test_matches_reference_sql_on_odd_tables(spark, odd_mapped, name):
     assert compare(run(spark, name, odd_mapped), odd_mapped, BY_QUERY[name]) == []
 
