@@ -489,3 +489,36 @@ def store_drillthrough(
         "Date", "Store_Code", "Store_Name", "cost", "qty", "skus",
         F.coalesce("dead_pairs", F.lit(0)).cast("bigint").alias("dead_pairs"),
     )
+
+
+def mrp_margin_by_account(model: StarModel) -> DataFrame:
+    """Cost against MRP value of the stock each chain (store's account)
+    holds per month. margin = (MRP - cost) / MRP; NULL when the chain
+    reports no MRP value (layout C sheets carry none)."""
+    g = enriched_fact(model).groupBy("Date", "Account_Name").agg(
+        _sum_money("Stock_Cost_Value").alias("cost"),
+        _sum_money("Stock_MRP_Value").alias("mrp"),
+    )
+    return g.withColumn("margin", safe_ratio(F.col("mrp") - F.col("cost"), F.col("mrp")))
+
+
+def dead_stock_aging(model: StarModel, movement: DataFrame | None = None) -> DataFrame:
+    """Dead store-product pairs per month by how many consecutive months
+    they have been flagged Dead ('1', '2', '3+'), with the value tied up.
+
+    Consecutive Dead months form islands per pair (month index minus the
+    row number within the pair); the window is per pair, so a task holds
+    one pair's months.
+    """
+    mv = mom_movement(model) if movement is None else movement
+    dead = mv.where(F.col("flag") == "Dead").withColumn("_mi", month_index("Date"))
+    w = Window.partitionBy("Store_Code", "Product_Code").orderBy("_mi")
+    island = F.col("_mi") - F.row_number().over(w)
+    runs = dead.withColumn("_island", island)
+    age = F.row_number().over(Window.partitionBy("Store_Code", "Product_Code", "_island").orderBy("_mi"))
+    aged = runs.withColumn("_age", age)
+    bucket = F.when(F.col("_age") >= 3, "3+").otherwise(F.col("_age").cast("string"))
+    return aged.groupBy("Date", bucket.alias("age_months")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum("value").cast(MONEY).alias("value"),
+    )

@@ -369,3 +369,11 @@ def dead_stock_risk_model(spark: SparkSession, root: str) -> DataFrame:
 def therapy_area_suggestion(spark: SparkSession, root: str) -> DataFrame:
     inp = inputs(spark, root)
     return analytics.therapy_area_suggestion(star_model(spark, root).clean, inp.category_map, inp.sku_reference)
+
+
+def mrp_margin_by_account(spark: SparkSession, root: str) -> DataFrame:
+    return measures.mrp_margin_by_account(star_model(spark, root))
+
+
+def dead_stock_aging(spark: SparkSession, root: str) -> DataFrame:
+    return measures.dead_stock_aging(star_model(spark, root))

@@ -819,6 +819,79 @@ STREAM_FILE_ARRIVAL_STATUS_SQL = f"""SELECT account_name, {_month('report_month'
        min(received_at) AS first_received, max(received_at) AS last_received
 FROM stock_files GROUP BY 1, 2"""
 
+_NUMERIC_CELLS = " UNION ALL ".join(
+    f"SELECT file_id, '{c}' AS column_name, {c} AS cell FROM {t}"
+    for t, cols in (
+        ("lines_a", ("n_bal_qty", "n_pur_amt", "n_mrp_amt")),
+        ("lines_b", ("AvailableQty", "Cost_Value_E_Tax", "MRP_Value")),
+        ("lines_c", ("StkQty", "StkValue")),
+    )
+    for c in cols
+)
+NUMERIC_COERCION_REPORT_SQL = _with(
+    CONFORMED_CTES,
+    f""", cells AS ({_NUMERIC_CELLS}),
+bad AS (SELECT file_id, column_name, cell, {_t('cell')} IS NULL AS blank FROM cells
+        WHERE {_t('cell')} IS NULL OR NOT regexp_full_match({_t('cell')}, '{_NUM}'))
+SELECT file_id, column_name, count(*) FILTER (WHERE blank) AS null_or_blank,
+       count(*) FILTER (WHERE NOT blank) AS unreadable,
+       coalesce(list_sort(list(DISTINCT cell) FILTER (WHERE NOT blank))[1:3], CAST([] AS VARCHAR[])) AS examples
+FROM bad GROUP BY file_id, column_name""",
+)
+
+
+def _pos(name: str, k: int) -> str:
+    return (
+        f"CAST(list_filter(generate_series(0, len(header) - 1), "
+        f"lambda i: {_t('header[i + 1]')} = '{name}')[{k}] AS INTEGER)"
+    )
+
+
+def _first_of(a: str, b: str) -> str:
+    return f"CASE WHEN {_pos(a, 1)} IS NOT NULL THEN '{a}' WHEN {_pos(b, 1)} IS NOT NULL THEN '{b}' ELSE 'default' END"
+
+
+RESOLVE_FILE_COLUMNS_SQL = f"""SELECT file_id, layout,
+       CASE layout WHEN 'A' THEN {_pos('c_name', 1)} WHEN 'B' THEN {_pos('StoreName', 1)} WHEN 'C' THEN {_pos('brname', 1)} END AS store_name_pos,
+       CASE layout WHEN 'A' THEN {_pos('c_name', 2)} WHEN 'B' THEN {_pos('ProductName', 1)} WHEN 'C' THEN {_pos('i_name', 1)} END AS product_name_pos,
+       CASE layout WHEN 'A' THEN {_pos('n_bal_qty', 1)} WHEN 'B' THEN {_pos('AvailableQty', 1)} WHEN 'C' THEN {_pos('StkQty', 1)} END AS qty_pos,
+       CASE layout WHEN 'A' THEN {_pos('n_bal_qty', 2)} END AS dropped_qty_pos,
+       CASE layout WHEN 'A' THEN 'item_category_class_name' WHEN 'B' THEN 'AuditForm'
+            WHEN 'C' THEN {_first_of('Category', 'Cat_Class_Name')} END AS category_source,
+       CASE layout WHEN 'A' THEN 'c_mfac_name' WHEN 'B' THEN 'ManufacturerName'
+            WHEN 'C' THEN {_first_of('Manufacturer_Name', 'MFG_GR_name')} END AS manufacturer_source
+FROM stock_files"""
+
+MRP_MARGIN_BY_ACCOUNT_SQL = _with(
+    MODEL_CTES,
+    """SELECT Date, Store_Account AS Account_Name, CAST(sum(Stock_Cost_Value) AS DECIMAL(28,2)) AS cost,
+       CAST(sum(Stock_MRP_Value) AS DECIMAL(28,2)) AS mrp,
+       CASE WHEN sum(Stock_MRP_Value) <> 0
+            THEN CAST(sum(Stock_MRP_Value) - sum(Stock_Cost_Value) AS DOUBLE) / CAST(sum(Stock_MRP_Value) AS DOUBLE) END
+         AS margin
+FROM ef GROUP BY Date, Store_Account""",
+)
+
+DEAD_STOCK_AGING_SQL = _with(
+    MODEL_CTES,
+    """, d AS (SELECT * FROM movement WHERE flag = 'Dead'),
+aged AS (
+  SELECT d.Date, d.value,
+         (SELECT count(*) FROM d e
+          WHERE e.Store_Code IS NOT DISTINCT FROM d.Store_Code AND e.Product_Code IS NOT DISTINCT FROM d.Product_Code
+            AND e.Date <= d.Date
+            AND NOT EXISTS (
+              SELECT 1 FROM dim_date g
+              WHERE g.Date > e.Date AND g.Date <= d.Date
+                AND NOT EXISTS (SELECT 1 FROM d h WHERE h.Date = g.Date
+                                AND h.Store_Code IS NOT DISTINCT FROM d.Store_Code
+                                AND h.Product_Code IS NOT DISTINCT FROM d.Product_Code))) AS age
+  FROM d)
+SELECT Date, CASE WHEN age >= 3 THEN '3+' ELSE CAST(age AS VARCHAR) END AS age_months, count(*) AS pairs,
+       CAST(sum(value) AS DECIMAL(28,2)) AS value
+FROM aged GROUP BY 1, 2""",
+)
+
 # Every statement above, by the query name it checks.
 BY_QUERY = {
     "conform_stock_feeds": CONFORM_STOCK_FEEDS_SQL,
@@ -882,6 +955,10 @@ BY_QUERY = {
     "store_drillthrough": STORE_DRILLTHROUGH_SQL,
     "category_map_template_merge": CATEGORY_MAP_TEMPLATE_MERGE_SQL,
     "store_attribute_history": STORE_ATTRIBUTE_HISTORY_SQL,
+    "numeric_coercion_report": NUMERIC_COERCION_REPORT_SQL,
+    "mrp_margin_by_account": MRP_MARGIN_BY_ACCOUNT_SQL,
+    "dead_stock_aging": DEAD_STOCK_AGING_SQL,
+    "resolve_file_columns": RESOLVE_FILE_COLUMNS_SQL,
     "stream_running_totals": STREAM_RUNNING_TOTALS_SQL,
     "stream_file_arrival_status": STREAM_FILE_ARRIVAL_STATUS_SQL,
     "stream_stock_arrivals": CONFORM_STOCK_FEEDS_SQL,

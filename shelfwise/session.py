@@ -2,9 +2,8 @@
 
 Jobs that materialise intermediate tables (model tables, streaming state,
 iterative graph labels) write under the folder named by `spark.checkpoint.dir`,
-which on a cluster must be shared storage every executor can reach. When the
-setting is absent (a single-machine run), a fresh local folder is created and
-set, so the run is still self-contained.
+which on a cluster must be shared storage every executor can reach. Only a
+local-mode run without the setting gets a fresh local folder.
 """
 
 from __future__ import annotations
@@ -46,10 +45,17 @@ def local_session(cores: int = 8, app: str = "shelfwise") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a local one only when unset."""
+    """The session's checkpoint folder.
+
+    Only a local-mode session without the setting gets a fresh folder under
+    /tmp; on a cluster a machine-local folder would be wrong, so the setting
+    is required there.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
