@@ -117,14 +117,16 @@ def executive_kpis(
 
 
 def month_account_scaffold(model: StarModel) -> DataFrame:
-    """Every (month of the date dimension, account of the store dimension).
+    """Every (month of the date dimension, account of the store dimension),
+    the output grain of the chain-level cards.
 
-    This is the output grain of the chain-level cards. Both sides are
-    dimensions (months in the model, chains), so the product is bounded by
-    their sizes, never by fact rows.
+    The model's months are a short list (one per monthly snapshot), read once
+    and exploded onto each chain, so no join of the two dimensions is needed.
     """
+    months = [r["Date"] for r in model.dim_date.select("Date").orderBy("Date").collect()]
+    month_array = F.array(*[F.lit(d) for d in months]).cast("array<date>")
     accounts = model.dim_store.select("Account_Name").distinct()
-    return model.dim_date.select("Date").crossJoin(F.broadcast(accounts))
+    return accounts.select(F.explode(month_array).alias("Date"), "Account_Name")
 
 
 def store_coverage(model: StarModel) -> DataFrame:
