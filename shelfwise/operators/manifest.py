@@ -54,8 +54,10 @@ def late_file_report(stock_files: DataFrame) -> DataFrame:
     which version of its file it is."""
     v = file_versions(stock_files)
     month = month_start("report_month")
-    closes = F.add_months(month, 1).cast("timestamp")
-    seconds = F.unix_timestamp("received_at") - F.unix_timestamp(closes)
+    # Seconds from 00:00 UTC on the first day of the next month; epoch days
+    # keep this independent of the session time zone.
+    closes = F.unix_date(F.add_months(month, 1)).cast("long") * 86400
+    seconds = F.unix_seconds("received_at") - closes
     days = F.floor(seconds / F.lit(86400)).cast("int")
     return v.select(
         "file_id",
@@ -82,7 +84,7 @@ def superseded_file_report(stock_files: DataFrame, line_counts: DataFrame) -> Da
     old = v.where(~F.col("effective"))
     counts_old = line_counts.select("file_id", F.col("rows").alias("old_rows"))
     counts_new = line_counts.select(F.col("file_id").alias("replaced_by"), F.col("rows").alias("new_rows"))
-    seconds = F.unix_timestamp("new_received_at") - F.unix_timestamp("received_at")
+    seconds = F.unix_seconds("new_received_at") - F.unix_seconds("received_at")
     return (
         old.join(eff, ["account_name", "file_name"])
         .join(counts_old, "file_id", "left")

@@ -71,3 +71,13 @@ def test_rejected_latest_version_contributes_nothing(spark, files):
     got = {r.file_id for r in effective_files(files).collect()}
     # 4 has a bad month label, 5 the wrong sheet, 6 lacks columns; 1 is superseded by 2.
     assert got == {2, 3, 7}
+
+
+def test_lateness_does_not_depend_on_session_time_zone(spark, files):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = {r.file_id: r.days_late for r in manifest.late_file_report(files).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got[1] == 2 and got[2] == 19
