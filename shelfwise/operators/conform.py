@@ -1,8 +1,9 @@
 """Conform the three chains' sheet lines into one 15-column stock table.
 
 Each layout is a declarative column spec evaluated in one `select`, so the
-whole conform step is a scan, a broadcastable join to the manifest, one
-de-duplicating shuffle on (file_id, row_no) and codegen'd expressions.
+whole conform step is three scans, broadcastable joins to the manifest and
+the lookups, codegen'd expressions and a single de-duplicating shuffle over
+the union of the three layouts.
 Layout C adds geography from three lookups, computed once per distinct
 store and joined back.
 """
@@ -69,9 +70,12 @@ def _has_header(name: str) -> Column:
     return F.exists("header", lambda h: clean_text(h) == F.lit(name))
 
 
-def effective_lines(inputs: StockInputs, layout: str, files: DataFrame | None = None) -> DataFrame:
-    """Distinct sheet lines of the effective files of one layout, tagged with
-    the normalised month, the account and per-file header flags."""
+def effective_lines(
+    inputs: StockInputs, layout: str, files: DataFrame | None = None, dedupe: bool = True
+) -> DataFrame:
+    """Sheet lines of the effective files of one layout, tagged with the
+    normalised month, the account and per-file header flags; distinct unless
+    `dedupe` is False (the caller then de-duplicates later)."""
     files = effective_files(inputs.stock_files) if files is None else files
     tags = files.where(F.col("layout") == layout).select(
         "file_id",
@@ -83,7 +87,8 @@ def effective_lines(inputs: StockInputs, layout: str, files: DataFrame | None =
         _has_header("MFG_GR_name").alias("_has_mfg_group"),
     )
     cells = [c for c in inputs.rows(layout).columns if c in LAYOUT_CELLS[layout]]
-    return distinct_lines(inputs.rows(layout).select(*LINEAGE, *cells).join(tags, "file_id"))
+    lines = inputs.rows(layout).select(*LINEAGE, *cells).join(tags, "file_id")
+    return distinct_lines(lines) if dedupe else lines
 
 
 def _finish(df: DataFrame, qty: Column, cost: Column, mrp: Column) -> DataFrame:
@@ -192,8 +197,10 @@ def conform_layout_c(lines: DataFrame, inputs: StockInputs) -> DataFrame:
     return _select_conformed(_finish(joined, parse_amount("StkQty"), parse_amount("StkValue"), zero))
 
 
-def conform_layout(inputs: StockInputs, layout: str, files: DataFrame | None = None) -> DataFrame:
-    lines = effective_lines(inputs, layout, files)
+def conform_layout(
+    inputs: StockInputs, layout: str, files: DataFrame | None = None, dedupe: bool = True
+) -> DataFrame:
+    lines = effective_lines(inputs, layout, files, dedupe)
     if layout == "A":
         return conform_layout_a(lines)
     if layout == "B":
@@ -209,10 +216,13 @@ def conform_stock_feeds(inputs: StockInputs, files: DataFrame | None = None) ->
     effective versions); by default every effective file is used.
     """
     files = effective_files(inputs.stock_files) if files is None else files
-    out = conform_layout(inputs, "A", files)
+    out = conform_layout(inputs, "A", files, dedupe=False)
     for layout in ("B", "C"):
-        out = out.unionByName(conform_layout(inputs, layout, files))
-    return out
+        out = out.unionByName(conform_layout(inputs, layout, files, dedupe=False))
+    # A line that landed twice is an exact copy and conforms to an exact
+    # copy, so one distinct over the union removes all copies in a single
+    # shuffle of the (narrower) conformed rows.
+    return out.distinct()
 
 
 def store_geo_for_layout_c(inputs: StockInputs) -> DataFrame:
