@@ -15,9 +15,16 @@ WHITE_SPACE = (
     r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
-_EDGE_SPACE = f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
 _SPACE_RUN = f"[{WHITE_SPACE}]+"
 
+# The same characters as a literal string for btrim, which strips them from
+# both ends without running a regex.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\f\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Whole-cell placeholders that stand for a missing value in the supplemental
 # store list: #N/A, N/A, n/a, NA, nan, NaN, NULL, null, None (empty is handled
 # by clean_text).
@@ -30,8 +37,7 @@ def col_of(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """Trim all Unicode white space; text that is empty afterwards is NULL."""
-    trimmed = F.regexp_replace(col_of(c), _EDGE_SPACE, "")
-    return F.when(trimmed != "", trimmed)
+    return F.nullif(F.btrim(col_of(c), F.lit(WHITE_SPACE_CHARS)), F.lit(""))
 
 
 def upper_text(c: Column | str) -> Column:

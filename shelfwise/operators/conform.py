@@ -2,8 +2,8 @@
 
 Each layout is a declarative column spec evaluated in one `select`, so the
 whole conform step is three scans, broadcastable joins to the manifest and
-the lookups, codegen'd expressions and a single de-duplicating shuffle over
-the union of the three layouts.
+the lookups, one de-duplicating shuffle per layout and codegen'd expressions
+evaluated after it.
 Layout C adds geography from three lookups, computed once per distinct
 store and joined back.
 """
@@ -216,13 +216,15 @@ def conform_stock_feeds(inputs: StockInputs, files: DataFrame | None = None) ->
     effective versions); by default every effective file is used.
     """
     files = effective_files(inputs.stock_files) if files is None else files
-    out = conform_layout(inputs, "A", files, dedupe=False)
+    # Each layout's raw lines are de-duplicated first, then conformed. The
+    # de-duplicating shuffle spreads the lines over the shuffle partitions,
+    # so the per-row text and decimal work runs in parallel even when a sheet
+    # table arrives as one large row group (one scan task); the three
+    # shuffles together move the same bytes as one shuffle of the union.
+    out = conform_layout(inputs, "A", files)
     for layout in ("B", "C"):
-        out = out.unionByName(conform_layout(inputs, layout, files, dedupe=False))
-    # A line that landed twice is an exact copy and conforms to an exact
-    # copy, so one distinct over the union removes all copies in a single
-    # shuffle of the (narrower) conformed rows.
-    return out.distinct()
+        out = out.unionByName(conform_layout(inputs, layout, files))
+    return out
 
 
 def store_geo_for_layout_c(inputs: StockInputs) -> DataFrame:
