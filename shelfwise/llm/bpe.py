@@ -19,13 +19,13 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # str.split() also splits at these four, which are not white space here.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _CHUNKS = regex.compile(r"[^\s]+")
-_REMEMBERED = 400_000  # words, and as many longer strings, kept by each Python worker
+_REMEMBERED = 250_000  # words, and as many longer strings, kept by each Python worker
 
 
 def byte_signs() -> list[str]:
@@ -64,7 +64,7 @@ class PairRanks:
 
 
 class WordBpe:
-    """Encodes and decodes texts as the tokenizer file `definition` (its JSON
+    """Encodes texts as the tokenizer file `definition` (its JSON
     text) says."""
 
     def __init__(self, definition: str):
@@ -78,7 +78,6 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in d["added_tokens"]}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.signs = byte_signs()
-        self.tokens = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
         self.words = lru_cache(_REMEMBERED)(self._word)
         self.chunks = lru_cache(_REMEMBERED)(self._chunk)
 
@@ -134,10 +133,6 @@ class WordBpe:
             ids += self.chunks(chunk)
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens joined by one space, unknown ids left out."""
-        return " ".join([t for i in ids if (t := self.tokens.get(i)) is not None])
-
 
 @lru_cache(1)
 def _loaded(definition: str) -> WordBpe:
@@ -160,23 +155,22 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = _loaded(definition.value)
         for batch in texts:
-            yield pd.Series([bpe.encode(t or "") for t in batch], dtype=object)
+            for at in range(0, len(batch), 1000):
+                yield pd.Series([bpe.encode(t or "") for t in batch.iloc[at : at + 1000]], dtype=object)
 
     return docs.withColumn(ids_col, ids(F.col(text_col)))
 
 
 def decode(docs: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
-    """`docs` with the text that each list of token ids stands for; a null list
-    is empty. The column replaces one of the same name."""
-    definition = docs.sparkSession.sparkContext.broadcast(_read(tokenizer_file))
-
-    @F.pandas_udf(StringType())
-    def texts(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = _loaded(definition.value)
-        for batch in ids:
-            yield pd.Series([bpe.decode([] if x is None else x.tolist()) for x in batch], dtype=object)
-
-    return docs.withColumn(text_col, texts(F.col(ids_col)))
+    """`docs` with the text that each list of token ids stands for: the tokens
+    joined by one space, unknown ids left out; a null list is empty. The column
+    replaces one of the same name."""
+    definition = json.loads(_read(tokenizer_file))
+    tokens = {i: t for t, i in definition["model"]["vocab"].items()} | {t["id"]: t["content"] for t in definition["added_tokens"]}
+    # The vocabulary as one constant array, so that decoding needs no Python.
+    by_id = F.from_json(F.lit(json.dumps([tokens.get(i) for i in range(max(tokens) + 1)])), "array<string>")
+    texts = F.array_join(F.transform(ids_col, lambda i: F.get(by_id, i)), " ")
+    return docs.withColumn(text_col, F.coalesce(texts, F.lit("")))
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
