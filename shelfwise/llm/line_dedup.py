@@ -31,46 +31,36 @@ def _halves(words: Column) -> Column:
     """Hashes of the halves that a line shares with any line one edit away. The
     shorter line of such a pair sets where the halves end."""
     n = F.size(words)
-
-    def of(shorter: Column) -> Column:
-        first = F.floor(shorter / 2).cast("int")
-        rest = shorter - first
-        return F.array(
-            F.xxhash64(shorter, F.lit(0), F.slice(words, F.lit(1), first)),
-            F.xxhash64(shorter, F.lit(1), F.slice(words, n - rest + 1, rest)),
-        )
-
-    return F.when(n > LEAST_WORDS, F.concat(of(n), of(n - 1))).when(n == LEAST_WORDS, of(n)).otherwise(F.array().cast("array<bigint>"))
+    start = lambda k: F.xxhash64(F.lit(0), F.slice(words, F.lit(1), k))
+    end = lambda k: F.xxhash64(F.lit(1), F.slice(words, n - k + 1, k))
+    half = lambda x: F.floor(x / 2).cast("int")
+    both = F.array(start(half(n)), end(n - half(n)), start(half(n - 1)), end(n - 1 - half(n - 1)))
+    return F.when(n > LEAST_WORDS, F.array_distinct(both)).when(n == LEAST_WORDS, F.slice(both, 1, 2)).otherwise(
+        F.array().cast("array<bigint>")
+    )
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """(a, b, first, variant, at): every line's variants.
+    """(variant, at, row): the variants of every line, of (row, words). `at` is
+    0 for the whole line and n for the line without word n.
 
     A variant is the XOR of its words' hashes, each taken with the word's place
-    in the variant, so one pass over a line's words yields all of them. `at`
-    tells how two equal variants relate: 0 for a whole line, -1 for a line
-    without a word (to be met by a whole line), and n for a line of which word
-    n may be replaced.
+    in the variant, so one pass over a line's words yields all of them.
     """
-    words = lines.repartition("a", "b").select("a", "b", "first", F.posexplode("words").alias("at", "word"))
-    here, moved = F.xxhash64("word", F.col("at")), F.xxhash64("word", F.col("at") - 1)
-    line = Window.partitionBy("a", "b")
-    so_far = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hashed = words.select("a", "b", "first", "at", here.alias("here"), moved.alias("moved")).select(
-        "*",
-        F.bit_xor("here").over(so_far).alias("before"),
-        F.bit_xor("moved").over(so_far).alias("dropped"),
-        F.bit_xor("here").over(line).alias("whole"),
-        F.bit_xor("moved").over(line).alias("all_moved"),
-        F.count(F.lit(1)).over(line).alias("n"),
+    words = lines.repartition("row").select("row", F.posexplode("words").alias("at", "word"))
+    hashed = words.select("row", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved"))
+    line = Window.partitionBy("row")
+    before = line.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    xor = lambda column, rows: F.coalesce(F.bit_xor(column).over(rows), F.lit(0))
+    # Words after the gap move up by one place. Summing to the end is done by
+    # taking what comes before away from the whole.
+    found = hashed.select(
+        "row", "at", "here", "moved", xor("here", before).alias("kept"), xor("moved", before).alias("passed"), xor("moved", line).alias("all")
     )
-    xor = lambda *x: x[0] if len(x) == 1 else x[0].bitwiseXOR(xor(*x[1:]))
-    c = F.col
-    without = xor(c("before"), c("here"), c("all_moved"), c("dropped"))
-    variant = lambda value, at, words: F.struct(value.alias("variant"), at.cast("int").alias("at"), words.cast("int").alias("n"))
-    kinds = F.array(variant(without, F.lit(-1), c("n") - 1), variant(without, c("at") + 1, c("n")))
-    whole = F.array(variant(c("whole"), F.lit(0), c("n")))
-    return hashed.select("a", "b", "first", F.inline(F.when(c("at") == 0, F.concat(kinds, whole)).otherwise(kinds)))
+    moved_up = F.col("all").bitwiseXOR(F.col("passed")).bitwiseXOR(F.col("moved"))
+    without = found.select(F.col("kept").bitwiseXOR(moved_up).alias("variant"), (F.col("at") + 1).alias("at"), "row")
+    last = lines.select("row", F.aggregate(F.transform("words", lambda w, i: F.xxhash64(w, i)), F.lit(0).cast("long"), lambda x, h: x.bitwiseXOR(h)).alias("variant"))
+    return without.union(last.select("variant", F.lit(0), "row"))
 
 
 def _one_edit(left: Column, right: Column) -> Column:
@@ -85,26 +75,35 @@ def _one_edit(left: Column, right: Column) -> Column:
 
 
 def _near_copies(lines: DataFrame) -> DataFrame:
-    """(a, b) of each line, of (a, b, first, words), that has an earlier one
-    within one edit."""
-    lines = materialise(lines, "near_lines")
-    variants = materialise(_variants(lines), "line_variants")
-    # Within an equal variant the earliest line stands for all: lines that lack
-    # or replace a word there are summed up before they meet.
-    key = ["variant", "at_key", "n"]
-    whole_or_without = variants.where("at <= 0").withColumn("at_key", F.lit(0)).withColumn("meets", F.when(F.col("at") == 0, -1).otherwise(0))
-    replaced = variants.where("at > 0").withColumn("at_key", F.col("at")).withColumn("meets", F.col("at"))
-    members = whole_or_without.unionByName(replaced)
-    earliest = variants.withColumn("at_key", F.greatest("at", F.lit(0))).groupBy(*key, F.col("at").alias("meets")).agg(
-        F.min(F.struct("first", "a", "b")).alias("earliest")
+    """The rows of `lines`, of (row, words), that have an earlier one within one
+    edit. A smaller row number is an earlier line."""
+    variants = _variants(lines)
+    # Equal variants relate a line to those that have one word more, and lines
+    # that lack the same word to each other. Of each the earliest stands for
+    # all, so many alike lines make no pairs.
+    text, place = Window.partitionBy("variant"), Window.partitionBy("variant", "at")
+    whole, gap = F.when(F.col("at") == 0, F.col("row")), F.when(F.col("at") > 0, F.col("row"))
+    met = variants.select(
+        "row", "at", F.min(whole).over(text).alias("whole"), F.min(gap).over(text).alias("longer"), F.min(gap).over(place).alias("replaced")
     )
-    found = members.join(earliest, [*key, "meets"]).where(F.col("earliest.first") < F.col("first")).select(
-        "a", "b", F.col("earliest.a").alias("c"), F.col("earliest.b").alias("d")
-    ).distinct()
-    other = lines.select(F.col("a").alias("c"), F.col("b").alias("d"), F.col("words").alias("other"))
-    return found.join(lines.select("a", "b", "words"), ["a", "b"]).join(other, ["c", "d"]).where(
-        _one_edit(F.col("words"), F.col("other"))
-    ).select("a", "b").distinct()
+    others = F.when(F.col("at") == 0, F.array("longer")).otherwise(F.array("whole", "replaced"))
+    found = met.select("row", F.explode(others).alias("other")).where(F.col("other") < F.col("row")).distinct()
+    theirs = lines.select(F.col("row").alias("other"), F.col("words").alias("theirs"))
+    return found.join(lines, "row").join(theirs, "other").where(_one_edit(F.col("words"), F.col("theirs"))).select("row").distinct()
+
+
+def _may_be_in(ids: DataFrame, column: Column, bits: int = 1 << 26) -> tuple[DataFrame, Column, Column]:
+    """A filter of fixed size for the values of `ids.id`: a table of bitmaps (8
+    MB in all, whatever the number of ids), the key that joins it, and the test
+    to apply then. It lets some other values pass."""
+    page = 1 << 15
+    place = lambda x: F.pmod(F.xxhash64(x), F.lit(bits))
+    pages = ids.select(place(F.col("id")).alias("p")).groupBy(F.floor(F.col("p") / page).alias("_page")).agg(
+        F.bitmap_construct_agg(F.col("p") % page).alias("_bits")
+    )
+    at = place(column) % page
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return pages, F.floor(place(column) / page), F.getbit(byte, (at % 8).cast("int")) == 1
 
 
 def first_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -124,18 +123,31 @@ def first_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     first = F.min(F.struct("id", "no")).alias("first")
     distinct = materialise(hashed.groupBy("a", "b", "halves").agg(first), "lines")
 
-    halves = distinct.select("a", "b", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("a").alias("x"), F.max("a").alias("y")).where("x <> y").select("half")
-    chosen = halves.join(shared, "half").select("a", "b").distinct()
-    chosen = materialise(distinct.select("a", "b", "first").join(chosen, ["a", "b"], "left_semi"), "lines")
-    places = chosen.groupBy(F.col("first.id").alias("_id")).agg(F.collect_list(F.struct("first.no", "a", "b", "first")).alias("places"))
-    texts = docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("lines"))
+    halves = distinct.select("a", F.explode("halves").alias("half"))
+    one = Window.partitionBy("half")
+    shared = halves.select("a", F.min("a").over(one).alias("x"), F.max("a").over(one).alias("y")).where("x <> y").select("a").distinct()
+    # Sorted, so that the number given to each line keeps their order.
+    chosen = distinct.select("first", "a", "b").join(shared, "a", "left_semi").orderBy("first")
+    chosen = materialise(chosen.withColumn("row", F.monotonically_increasing_id()), "lines")
+    near = materialise(_texts_of(chosen, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))), "lines")
+    copies = chosen.join(_near_copies(near), "row", "left_semi").select("a", "b")
+    kept = distinct.select("first", "a", "b").join(copies, ["a", "b"], "left_anti")
+    return kept.groupBy(F.col("first.id").alias("id")).agg(F.array_sort(F.collect_set("first.no")).alias("kept"))
+
+
+def _texts_of(chosen: DataFrame, docs: DataFrame) -> DataFrame:
+    """(row, words) of the chosen lines, read from the documents again. Only
+    documents that may hold one are moved."""
+    places = chosen.groupBy(F.col("first.id").alias("_id")).agg(F.collect_list(F.struct("first.no", "a", "b", "row")).alias("places"))
+    pages, page, may_hold = _may_be_in(chosen.select("first.id"), F.col("id"))
+    texts = docs.join(F.broadcast(pages), page == F.col("_page")).where(may_hold).select("id", "text")
     texts = texts.join(places.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")))
-    near = texts.select("lines", F.inline("places")).select("a", "b", "first", _words(F.get("lines", F.col("no"))).alias("words"))
+    found = texts.select(F.split("text", "\n").alias("lines"), F.inline("places")).select(
+        "row", "a", "b", _words(F.get("lines", F.col("no"))).alias("words")
+    )
     # Rows that repeat an id may have another text there.
-    near = near.where((F.xxhash64("words") == F.col("a")) & (F.xxhash64(F.lit(1), F.col("words")) == F.col("b"))).dropDuplicates(["a", "b"])
-    kept = distinct.join(_near_copies(near), ["a", "b"], "left_anti")
-    return kept.groupBy(F.col("first.id").alias("id")).agg(F.array_sort(F.collect_set("first.no")).alias("kept"))
+    same = (F.xxhash64("words") == F.col("a")) & (F.xxhash64(F.lit(1), F.col("words")) == F.col("b"))
+    return found.where(same).select("row", "words").dropDuplicates(["row"])
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
