@@ -292,6 +292,7 @@ def numeric_coercion_report(inputs: StockInputs) -> DataFrame:
 def write_conformed(conformed: DataFrame, path: str) -> DataFrame:
     """Publish conformed rows partitioned by month and account, and return
     the published table read back with its declared schema."""
-    conformed.write.mode("overwrite").partitionBy("Report_Month", "Account_Name").parquet(path)
+    whole = conformed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    whole.partitionBy("Report_Month", "Account_Name").parquet(path)
     spark = conformed.sparkSession
     return spark.read.schema(CONFORMED_SCHEMA).parquet(path).select(*CONFORMED_SCHEMA.fieldNames())

@@ -19,10 +19,10 @@ def file_versions(stock_files: DataFrame) -> DataFrame:
     """Every manifest row with its version number and whether it is the
     effective (latest) version of its (account_name, file_name)."""
     by_file = Window.partitionBy("account_name", "file_name")
-    ordered = by_file.orderBy(F.col("received_at").asc(), F.col("file_id").asc())
+    ordered = by_file.orderBy("received_at")  # files received at the same time share a number
     latest = by_file.orderBy(F.col("received_at").desc(), F.col("file_id").desc())
     return (
-        stock_files.withColumn("version", F.row_number().over(ordered))
+        stock_files.withColumn("version", F.rank().over(ordered))
         .withColumn("effective", F.row_number().over(latest) == 1)
     )
 

@@ -112,6 +112,13 @@ def checked_category_map(category_map: DataFrame) -> DataFrame:
     return category_map.select("Category", "Clean_Therapy_Area")
 
 
+def one_area_per_category(category_map: DataFrame) -> DataFrame:
+    """The category map with one row per Category, for tables that are built
+    beside the therapy areas and must not fail or multiply when a key repeats.
+    Whatever reports therapy areas checks the map first."""
+    return category_map.groupBy("Category").agg(F.min("Clean_Therapy_Area").alias("Clean_Therapy_Area"))
+
+
 def dim_product(clean: DataFrame, category_map: DataFrame) -> DataFrame:
     """One row per Product_Code: first-row name, category and manufacturer,
     plus the therapy area of its exact Category."""
@@ -160,6 +167,7 @@ def unmapped_categories(counts: DataFrame, category_map: DataFrame) -> DataFrame
     return (
         counts.join(F.broadcast(mapped), counts["Category"].eqNullSafe(mapped["Category"]), "left_anti")
         .select("Category", "Row_Count", "Total_Stock_Cost_Value")
+        .orderBy(F.desc_nulls_last("Total_Stock_Cost_Value"), "Category")
     )
 
 
@@ -257,7 +265,9 @@ def write_model(conformed: DataFrame, category_map: DataFrame, out_dir: str) ->
     model = build_model(conformed, category_map)
     check = require_reconciled(reconcile(model.conformed, model.fact))
     model.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    model.fact.write.mode("overwrite").partitionBy("Date").parquet(f"{out_dir}/fact")
+    # Static: a rebuild replaces every month, also those that are gone.
+    fact = model.fact.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    fact.partitionBy("Date").parquet(f"{out_dir}/fact")
     model.dim_store.write.mode("overwrite").parquet(f"{out_dir}/dim_store")
     model.dim_product.write.mode("overwrite").parquet(f"{out_dir}/dim_product")
     model.dim_date.write.mode("overwrite").parquet(f"{out_dir}/dim_date")

@@ -33,7 +33,12 @@ def inputs(spark: SparkSession, root: str) -> StockInputs:
 
 
 def _key(spark: SparkSession, root: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, root.rstrip("/")
+    """Names the session and the state of the folder: a new or changed file
+    gives another key, so nothing older is reused. Only file names, sizes and
+    times are read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(root)
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return spark.sparkContext.applicationId, f"{root.rstrip('/')} {state[0]} {state[1]}"
 
 
 def _read_conformed(spark: SparkSession, path: str) -> DataFrame:
@@ -71,11 +76,18 @@ def star_model(spark: SparkSession, root: str) -> StarModel:
         except AnalysisException:
             _MODELS.pop(_key(spark, root), None)
     out = fresh_work_dir(spark, "model")
-    model.write_model(conformed, inputs(spark, root).category_map, out)
+    model.write_model(conformed, model.one_area_per_category(inputs(spark, root).category_map), out)
     remember_model(spark, root, out)
     return model.read_model(spark, out, conformed)
 
 
+def mapped_model(spark: SparkSession, root: str) -> StarModel:
+    """The same model for queries that report therapy areas: they fail if the
+    category map repeats a key."""
+    model.checked_category_map(inputs(spark, root).category_map)
+    return star_model(spark, root)
+
+
 def _layout_rows(spark: SparkSession, root: str, layout: str) -> DataFrame:
     files = inputs(spark, root).stock_files.where(F.col("layout") == layout).select("file_id")
     return conformed_rows(spark, root).join(files, "file_id", "left_semi").select(*cf.LINEAGE, *cf.LAYOUT_COLUMNS)
@@ -168,7 +180,7 @@ def dim_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return star_model(spark, root).dim_product
+    return mapped_model(spark, root).dim_product
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
@@ -176,11 +188,11 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
-    return star_model(spark, root).category_counts
+    return mapped_model(spark, root).category_counts
 
 
 def unmapped_categories(spark: SparkSession, root: str) -> DataFrame:
-    return model.unmapped_categories(star_model(spark, root).category_counts, inputs(spark, root).category_map)
+    return model.unmapped_categories(mapped_model(spark, root).category_counts, inputs(spark, root).category_map)
 
 
 def reconcile_model(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +217,7 @@ def account_month_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return measures.executive_kpis(star_model(spark, root))
+    return measures.executive_kpis(mapped_model(spark, root))
 
 
 def store_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -221,11 +233,11 @@ def movement_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movement_by_therapy(spark: SparkSession, root: str) -> DataFrame:
-    return measures.movement_by_therapy(star_model(spark, root))
+    return measures.movement_by_therapy(mapped_model(spark, root))
 
 
 def dead_stock_list(spark: SparkSession, root: str) -> DataFrame:
-    return measures.dead_stock_list(star_model(spark, root))
+    return measures.dead_stock_list(mapped_model(spark, root))
 
 
 def l3m_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -233,15 +245,15 @@ def l3m_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def abc_classification(spark: SparkSession, root: str) -> DataFrame:
-    return measures.abc_classification(star_model(spark, root))
+    return measures.abc_classification(mapped_model(spark, root))
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
-    return measures.top_products(star_model(spark, root))
+    return measures.top_products(mapped_model(spark, root))
 
 
 def gainers_decliners(spark: SparkSession, root: str) -> DataFrame:
-    return measures.gainers_decliners(star_model(spark, root))
+    return measures.gainers_decliners(mapped_model(spark, root))
 
 
 def value_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +265,7 @@ def value_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_therapy_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return measures.account_therapy_matrix(star_model(spark, root))
+    return measures.account_therapy_matrix(mapped_model(spark, root))
 
 
 def store_value_by_account(spark: SparkSession, root: str) -> DataFrame:
@@ -269,11 +281,11 @@ def geo_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return measures.product_rollup(star_model(spark, root))
+    return measures.product_rollup(mapped_model(spark, root))
 
 
 def value_share_by_account_therapy(spark: SparkSession, root: str) -> DataFrame:
-    return measures.value_share_by_account_therapy(star_model(spark, root))
+    return measures.value_share_by_account_therapy(mapped_model(spark, root))
 
 
 def manufacturer_value_share(spark: SparkSession, root: str) -> DataFrame:
@@ -288,7 +300,7 @@ def zero_stock_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    return quality.data_quality_summary(star_model(spark, root))
+    return quality.data_quality_summary(mapped_model(spark, root))
 
 
 def store_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -328,7 +340,7 @@ def new_vanished_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def abc_class_migration(spark: SparkSession, root: str) -> DataFrame:
-    return quality.abc_class_migration(star_model(spark, root))
+    return quality.abc_class_migration(mapped_model(spark, root))
 
 
 def chain_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -368,7 +380,7 @@ def dead_stock_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 def therapy_area_suggestion(spark: SparkSession, root: str) -> DataFrame:
     inp = inputs(spark, root)
-    return analytics.therapy_area_suggestion(star_model(spark, root).clean, inp.category_map, inp.sku_reference)
+    return analytics.therapy_area_suggestion(mapped_model(spark, root).clean, inp.category_map, inp.sku_reference)
 
 
 def mrp_margin_by_account(spark: SparkSession, root: str) -> DataFrame:
