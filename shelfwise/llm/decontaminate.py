@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import unused
+
 # ASCII signs other than letters and digits become spaces.
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _EDIT = 1 / 3  # what a replaced, added or missing word costs; an equal one earns 1
@@ -37,7 +39,7 @@ def align(item: np.ndarray, text: np.ndarray) -> float:
         np.maximum(fresh[1:], row[:-1] + np.where(text == word, 1, -_EDIT), out=fresh[1:])
         row = np.maximum.accumulate(fresh + steps) - steps  # words of the text left out
         best = max(best, row.max())
-    return float(best) / item.size
+    return round(float(best) / item.size, 9)
 
 
 class Seeds:
@@ -131,5 +133,6 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.6, bloc
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
     """The rows of `docs`, all columns, that hold no test item. Rows without an
     id stay."""
-    leaks = leaked_items(docs, benchmark, least).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaks.hint("shuffle_hash"), docs["doc_id"] == F.col("_leaked"), "left_anti")
+    key = unused(docs, "leaked")
+    leaks = leaked_items(docs, benchmark, least).select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(leaks.hint("shuffle_hash"), F.col("doc_id") == F.col(key), "left_anti")

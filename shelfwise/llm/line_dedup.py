@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import unused
 from shelfwise.session import materialise
 
 LEAST_WORDS = 5  # one word in five: lines are at least 80 % equal
@@ -154,13 +155,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """`docs`, all columns, without the lines that `first_lines` leaves out;
     blank lines stay where they are. A document none of whose lines is new goes;
     one that had no words from the start stays."""
-    kept = first_lines(docs, id_col, text_col).select(F.col("id").alias("_id"), F.col("kept").alias("_kept"))
-    joined = docs.join(kept.hint("shuffle_hash"), docs[id_col].eqNullSafe(F.col("_id")), "left")
+    key, places = unused(docs, "first_id"), unused(docs, "kept")
+    kept = first_lines(docs, id_col, text_col).select(F.col("id").alias(key), F.col("kept").alias(places))
+    joined = docs.join(kept.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col(key)), "left")
     lines = F.split(text_col, "\n")
     blank = lambda line: F.btrim(line, F.lit(" \t\r\f\x0b")) == ""
     blanks = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: blank(F.get(lines, i)))
-    stay = F.when(F.exists(lines, blank), F.array_sort(F.array_union("_kept", blanks))).otherwise(F.col("_kept"))
+    stay = F.when(F.exists(lines, blank), F.array_sort(F.array_union(places, blanks))).otherwise(F.col(places))
     wordless = F.col(text_col).isNull() | F.forall(lines, blank)
     text = F.when(wordless, F.col(text_col)).otherwise(F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
-    joined = joined.where(wordless | F.col("_kept").isNotNull())
-    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
+    joined = joined.where(wordless | F.col(places).isNotNull())
+    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns])

@@ -122,7 +122,7 @@ def nearest(
 
     def search(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or queries.empty:
-            return pd.DataFrame({"digest": [], "vec_id": [], "score": []})
+            return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in (("digest", "object"), ("vec_id", "object"), ("score", "float64"))})
         return _search(rows, queries, k + 1, trees, share, seed)
 
     key = ["size", "block", "turn"]

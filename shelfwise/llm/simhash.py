@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from shelfwise.llm.columns import unused
 from shelfwise.operators.graph import connected_components
 from shelfwise.session import materialise
 
@@ -173,5 +174,6 @@ def keep_one_of_each(
     """The rows of `docs`, all columns, without near copies: of each group the
     row with the smallest id stays. Rows without an id stay."""
     found = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped.hint("shuffle_hash"), docs[id_col] == F.col("_dropped"), "left_anti")
+    key = unused(docs, "dropped")
+    dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(key)).distinct()
+    return docs.join(dropped.hint("shuffle_hash"), F.col(id_col) == F.col(key), "left_anti")

@@ -4,8 +4,9 @@ The field gives every word of a text one of two states, plain or toxic. A
 word's own evidence is a sum of weights of its features (the word and its first
 3 to 6 letters, so that inflected and compound forms count too), and a weight
 for each change of state carries evidence from word to word. The
-forward-backward marginals say how likely each word is toxic; a document's
-score is its highest marginal, and the words at or above one half are the
+forward-backward marginals say how likely each word is toxic. A document's score
+weighs its three highest marginals, their sum and its length, since one doubtful
+word in a long text says little; the words at or above one half are the
 offending spans.
 
 Labels are given for whole documents only. The words to learn from are
@@ -73,6 +74,24 @@ def _passes(evidence: list[np.ndarray], change: np.ndarray) -> tuple[np.ndarray,
     return lengths, order, e, forward, backward
 
 
+def summary(p: np.ndarray) -> np.ndarray:
+    """What a document's score is made of: 1, its three highest marginals, the
+    logarithms of their sum over all words and of the number of words."""
+    top = np.zeros(3)
+    top[: min(3, p.size)] = np.sort(np.partition(p, -3)[-3:] if p.size > 3 else p)[::-1]
+    return np.r_[1, top, np.log(p.sum() + 0.01), np.log(p.size + 1)]
+
+
+def _weigh(rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method."""
+    w = np.zeros(rows.shape[1])
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
+        curve = (rows * (p * (1 - p))[:, None]).T @ rows + 0.1 * np.eye(len(w))
+        w += np.linalg.solve(curve, rows.T @ (toxic - p) - 0.1 * w)
+    return w
+
+
 @dataclass
 class ToxicField:
     """A fitted field: feature weights, the weight of a word without known
@@ -81,6 +100,7 @@ class ToxicField:
     weights: dict[str, float]
     bias: float
     change: np.ndarray
+    summing: np.ndarray = field(default_factory=lambda: np.array([-5.0, 10.0, 0, 0, 0, 0]))
     seen: dict[str, float] = field(default_factory=dict, repr=False)
 
     def evidence(self, text: str | None) -> np.ndarray:
@@ -100,7 +120,7 @@ class ToxicField:
         for at in range(0, len(texts), 2048):
             part = texts[at : at + 2048]
             for text, p in zip(part, marginals([self.evidence(t) for t in part], self.change)):
-                scores.append(float(p.max()) if p.size else 0.0)
+                scores.append(float(1 / (1 + np.exp(-summary(p) @ self.summing))) if p.size else 0.0)
                 toxic = set(np.flatnonzero(p >= 0.5).tolist())
                 found = enumerate(_WORD.finditer(text)) if toxic else ()
                 spans.append([{"start": m.start(), "end": m.end()} for i, m in found if i in toxic])
@@ -182,7 +202,12 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 40, window: int = 2
         gradient -= 0.1 * theta
         speed += gradient**2
         theta += gradient / np.sqrt(speed + 1e-9)
-    return ToxicField(dict(zip(telling, theta[:size].tolist())), float(theta[size]), np.exp(theta[size + 1 :]).reshape(2, 2))
+    model = ToxicField(dict(zip(telling, theta[:size].tolist())), float(theta[size]), np.exp(theta[size + 1 :]).reshape(2, 2))
+    full = [(i, t) for i, t in enumerate(texts) if t.split()]
+    found = marginals([model.evidence(t) for _, t in full], model.change)
+    model.summing = _weigh(np.stack([summary(p) for p in found]), toxic[[i for i, _ in full]].astype(float))
+    model.seen.clear()
+    return model
 
 
 def fit(docs: DataFrame, labels: DataFrame, toxic: int = 600, plain: int = 1800) -> ToxicField:

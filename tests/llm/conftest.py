@@ -1,0 +1,6 @@
+"""Makes the package importable for tests that need no Spark session."""
+
+import sys
+from pathlib import Path
+
+sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
