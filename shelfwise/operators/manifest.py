@@ -41,6 +41,19 @@ def effective_files(stock_files: DataFrame) -> DataFrame:
     )
 
 
+def file_key() -> F.Column:
+    """Names a logical file: the same for all versions of a workbook."""
+    return F.sha2(F.concat_ws("\u0001", "account_name", "file_name"), 256)
+
+
+def file_months(versions: DataFrame) -> DataFrame:
+    """(Report_Month, _file): the months that any version of a file was sent
+    for. When a version counts that was not loaded before, all of these are
+    replaced, as the one before it may have been for another month."""
+    label = full_month_label("report_month")
+    return versions.where(is_month_label("report_month")).select(label.alias("Report_Month"), file_key().alias("_file")).distinct()
+
+
 def distinct_lines(rows: DataFrame) -> DataFrame:
     """One row per (file_id, row_no). A sheet line that landed twice is an
     exact copy in every column, so de-duplicating whole rows keeps exactly

@@ -4,20 +4,20 @@ model, idempotently, and recompute the dashboard tables.
 State under the work folder:
 
 - `conformed/`  conformed rows partitioned by month and logical file
-  (account, file name); a refresh overwrites only the partitions of files it
-  loads, and reads back only the months it touched, with a
-  tombstone row per partition so a version without lines still retracts the
-  old one;
-- `partials/`   small per-month aggregates (fact rows, first rows and
-  pincode counts per store, first rows per product, category counts),
-  partitioned by month and overwritten only for the months touched;
-- `model/`      the published fact (partitioned by Date), quarantine and
-  dimensions, rebuilt from the partials, never from all raw rows;
-- `loaded/`     the log of manifest file_ids already loaded, appended last.
+  (account, file name). A refresh replaces the partitions of the files it
+  loads, in every month that any of their versions was sent for;
+- `partials/`   small per-month aggregates (first rows and pincode counts per
+  store, first rows per product, category counts), replaced for the months
+  touched;
+- `model/`      the published fact and quarantine (by month) and dimensions,
+  rebuilt from the partials, never from all raw rows;
+- `loaded/`     the manifest rows of all versions loaded, appended last. Which
+  version of a file counts is decided over all of them, so files may be loaded
+  in any order.
 
 A run that stops anywhere is simply run again: every write before the log
-append is an idempotent overwrite of the same partitions, so nothing is
-lost or counted twice, and a run with nothing new changes nothing.
+append replaces the same partitions, so nothing is lost or counted twice, and a
+run with nothing new changes nothing.
 """
 
 from __future__ import annotations
@@ -27,20 +27,17 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfwise.functions.months import month_start
 from shelfwise.operators import measures, model as md, quality
-from shelfwise.operators.conform import CONFORMED_COLUMNS, CONFORMED_SCHEMA, LINEAGE, conform_stock_feeds
-from shelfwise.operators.manifest import effective_files
+from shelfwise.operators.conform import CONFORMED_SCHEMA, conform_stock_feeds
+from shelfwise.operators.manifest import effective_files, file_key, file_months
 from shelfwise.session import fresh_work_dir
-from shelfwise.sources.tables import FrameInputs, StockInputs
+from shelfwise.sources.partitions import read_partitions, replace_partitions
+from shelfwise.sources.tables import SCHEMAS, FrameInputs, StockInputs
 
-_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
-
-
-def _key(a: F.Column, b: F.Column) -> F.Column:
-    return F.sha2(F.concat_ws("\u0001", a, b), 256)
+_FILES = StructType([*CONFORMED_SCHEMA.fields, StructField("_file", StringType())])
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -109,80 +106,56 @@ class MonthlyRefresh:
     def path(self, name: str) -> str:
         return f"{self.work}/{name}"
 
-    def loaded_ids(self) -> DataFrame:
+    def loaded(self) -> DataFrame:
+        """Manifest rows of all file versions loaded so far."""
         log = _read_or_none(self.spark, self.path("loaded"))
-        return log.select("file_id") if log is not None else self.spark.createDataFrame([], "file_id bigint")
+        return self.spark.createDataFrame([], SCHEMAS["stock_files"]) if log is None else log
 
     def conformed(self) -> DataFrame:
         """Current conformed rows; a month filter prunes to that month's folders."""
-        schema = StructType(
-            CONFORMED_SCHEMA.fields + [StructField("_tomb", BooleanType()), StructField("_file", StringType())]
-        )
-        df = self.spark.read.schema(schema).parquet(self.path("conformed"))
-        return df.where(~F.col("_tomb")).select(*LINEAGE, *CONFORMED_COLUMNS)
+        return read_partitions(self.spark, _FILES, self.path("conformed")).drop("_file")
 
     def run(self, manifest: DataFrame | None = None) -> DataFrame:
         """Load every manifest row not yet loaded (all of `stock_files`, or the
         given subset of it) and return the published fact."""
         spark = self.spark
         inputs = StockInputs(spark, self.root)
-        manifest = inputs.stock_files if manifest is None else manifest
-        new = manifest.join(self.loaded_ids(), "file_id", "left_anti").cache()
-        if new.limit(1).count() == 0:
-            new.unpersist()
+        cmap = md.checked_category_map(inputs.category_map)
+        manifest = (inputs.stock_files if manifest is None else manifest).select(*SCHEMAS["stock_files"].fieldNames())
+        new = manifest.join(self.loaded().select("file_id"), "file_id", "left_anti").checkpoint()
+        if new.isEmpty():
             return self.fact()
-        seen = manifest.join(
-            self.loaded_ids().unionByName(new.select("file_id")), "file_id", "left_semi"
-        )
-        affected = new.select("account_name", "file_name").distinct()
-        eff = effective_files(seen).join(affected, ["account_name", "file_name"], "left_semi")
-        eff = eff.withColumn("_file", _key(F.col("account_name"), F.col("file_name"))).checkpoint()
+        touched = new.select("account_name", "file_name").distinct()
+        versions = self.loaded().unionByName(new).join(touched, ["account_name", "file_name"], "left_semi").checkpoint()
+        files = effective_files(versions)
         rows = {layout: inputs.rows(layout) for layout in ("A", "B", "C")}
-        conformed = conform_stock_feeds(FrameInputs(spark, self.root, seen, rows), files=eff.drop("_file"))
-        keyed = conformed.join(eff.select("file_id", "_file"), "file_id").withColumn("_tomb", F.lit(False))
-        tombs = eff.select(
-            *[
-                F.col("Report_Month") if f.name == "Report_Month" else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in conformed.schema.fields
-            ],
-            "_file",
-        ).withColumn("_tomb", F.lit(True))
-        keyed.unionByName(tombs).write.mode("overwrite").options(**_DYNAMIC).partitionBy(
-            "Report_Month", "_file"
-        ).parquet(self.path("conformed"))
-        months = (
-            seen.join(affected, ["account_name", "file_name"], "left_semi")
-            .select(F.date_format(month_start("report_month"), "MMMM yyyy").alias("Report_Month"))
-            .distinct()
-        )
-        self._publish(months, inputs.category_map)
-        new.select("file_id").write.mode("append").parquet(self.path("loaded"))
-        new.unpersist()
+        conformed = conform_stock_feeds(FrameInputs(spark, self.root, versions, rows), files=files)
+        keyed = conformed.join(files.select("file_id", file_key().alias("_file")), "file_id")
+        replaced = file_months(versions)
+        replace_partitions(keyed.select(*_FILES.fieldNames()), replaced, self.path("conformed"))
+        self._publish(replaced.select("Report_Month").distinct(), cmap)
+        new.write.mode("append").parquet(self.path("loaded"))
         return self.fact()
 
-    def _publish(self, months: DataFrame, category_map: DataFrame) -> None:
+    def _publish(self, months: DataFrame, cmap: DataFrame) -> None:
         """Rebuild the touched months' partials and fact, gate, then publish."""
         spark = self.spark
-        cmap = md.checked_category_map(category_map)
         # A refresh touches a handful of months; filtering on the labels
         # prunes the month folders of the conformed table at planning time.
         labels = [r["Report_Month"] for r in months.collect()]
+        if not labels:  # only files without a month came, which hold no stock
+            return
         touched = self.conformed().where(F.col("Report_Month").isin(labels)).checkpoint()
         clean = md.main_clean(touched)
-        staging = md.fact_staging(clean)
-        fact = md.fact_inventory(staging)
+        fact = md.fact_inventory(md.fact_staging(clean))
         md.require_reconciled(md.reconcile(touched, fact))
-        schemas = {}
+        partials = {}
         for name, df in month_partials(clean).items():
-            schemas[name] = df.schema
-            df.write.mode("overwrite").options(**_DYNAMIC).partitionBy("Report_Month").parquet(
-                self.path(f"partials/{name}")
-            )
-        fact.write.mode("overwrite").options(**_DYNAMIC).partitionBy("Date").parquet(self.path("model/fact"))
-        md.quarantine_negative(touched).write.mode("overwrite").options(**_DYNAMIC).partitionBy(
-            "Report_Month"
-        ).parquet(self.path("model/quarantine"))
-        partials = {n: spark.read.schema(sc).parquet(self.path(f"partials/{n}")) for n, sc in schemas.items()}
+            replace_partitions(df, months, self.path(f"partials/{name}"))
+            partials[name] = read_partitions(spark, df.schema, self.path(f"partials/{name}"))
+        dates = months.select(month_start("Report_Month").alias("Date"))
+        replace_partitions(fact, dates, self.path("model/fact"))
+        replace_partitions(md.quarantine_negative(touched), months, self.path("model/quarantine"))
         dims = dims_from_partials(partials, cmap)
         snapshot = f"dims-{uuid.uuid4().hex}"
         for name, df in dims.items():
@@ -192,10 +165,10 @@ class MonthlyRefresh:
         )
 
     def fact(self) -> DataFrame:
-        df = _read_or_none(self.spark, self.path("model/fact"))
-        if df is None:
+        try:
+            return read_partitions(self.spark, md.FACT_SCHEMA, self.path("model/fact"))
+        except AnalysisException:
             return self.spark.createDataFrame([], md.FACT_SCHEMA)
-        return df.select(*md.FACT_COLUMNS)
 
     def model(self) -> md.StarModel:
         """The published model as a StarModel."""
@@ -209,7 +182,7 @@ class MonthlyRefresh:
         return md.StarModel(
             conformed=conformed,
             clean=clean,
-            quarantine=spark.read.parquet(self.path("model/quarantine")).select(*LINEAGE, *CONFORMED_COLUMNS),
+            quarantine=read_partitions(spark, CONFORMED_SCHEMA, self.path("model/quarantine")),
             staging=staging,
             fact=fact,
             dim_store=dim["dim_store"],

@@ -10,8 +10,9 @@ from shelfwise.session import fresh_work_dir
 from shelfwise.streaming import arrivals
 
 
-def _run(spark: SparkSession, root: str) -> arrivals.ArrivalHandler:
-    return arrivals.run_arrivals(spark, arrivals.table_sources(root), root, fresh_work_dir(spark, "arrivals"))
+def _run(spark: SparkSession, root: str, dead_stock: bool = False) -> arrivals.ArrivalHandler:
+    work = fresh_work_dir(spark, "arrivals")
+    return arrivals.run_arrivals(spark, arrivals.table_sources(root), root, work, dead_stock=dead_stock)
 
 
 def stream_stock_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -23,7 +24,7 @@ def stream_running_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dead_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return arrivals.streamed_dead_stock(_run(spark, root))
+    return arrivals.streamed_dead_stock(_run(spark, root, dead_stock=True))
 
 
 def stream_file_arrival_status(spark: SparkSession, root: str) -> DataFrame:
