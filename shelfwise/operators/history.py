@@ -1,9 +1,8 @@
 """Store attribute history: one version per run of months with the same
 name, chain, place and pincode (a slowly changing dimension).
 
-The window is per store code, so a task holds one store's months, and the
-merge into the published history replaces whole stores, which keeps it
-idempotent.
+The published history keeps one row per store and month beside the versions
+made from them, so months can be merged in any order and again.
 """
 
 from __future__ import annotations
@@ -17,36 +16,34 @@ from pyspark.sql import functions as F
 from shelfwise.functions.months import month_start
 
 ATTRIBUTES = ["Store_Name", "Account_Name", "State", "City", "Pincode"]
-HISTORY_COLUMNS = ["Store_Code", "valid_from", "valid_to", *ATTRIBUTES]
 
 
-def store_attribute_history(clean: DataFrame) -> DataFrame:
-    """Versions of each store's attributes from its clean rows.
-
-    Per (store, month) the attributes of the first row (account, store name
-    with NULLs last, then source order) are taken; a version starts at the
-    store's first month and wherever they differ from the previous reported
-    month. valid_to is the calendar month before the next version starts.
-    """
+def store_months(clean: DataFrame) -> DataFrame:
+    """(Store_Code, month, a): the attributes of each store's first row of a
+    month (account, store name with NULLs last, then source order)."""
     order = F.struct("Account_Name", F.col("Store_Name").isNull(), "Store_Name", "file_id", "row_no")
-    monthly = clean.groupBy("Store_Code", "Report_Month").agg(
-        F.min_by(F.struct(*ATTRIBUTES), order).alias("a")
-    ).withColumn("month", month_start("Report_Month"))
-    w = Window.partitionBy("Store_Code").orderBy("month")
-    changed = F.lag("a").over(w).isNull() | ~F.lag("a").over(w).eqNullSafe(F.col("a"))
-    starts = monthly.withColumn("_start", changed).where("_start")
-    nxt = F.lead("month").over(Window.partitionBy("Store_Code").orderBy("month"))
+    first = clean.groupBy("Store_Code", "Report_Month").agg(F.min_by(F.struct(*ATTRIBUTES), order).alias("a"))
+    return first.select("Store_Code", month_start("Report_Month").alias("month"), "a")
+
+
+def versions(months: DataFrame) -> DataFrame:
+    """A version starts at the store's first month and wherever its attributes
+    differ from the previous month it reported. valid_to is the calendar month
+    before the next version starts."""
+    store = Window.partitionBy("Store_Code").orderBy("month")
+    before = F.lag("a").over(store)
+    starts = months.withColumn("_start", before.isNull() | ~before.eqNullSafe(F.col("a"))).where("_start")
     return starts.select(
         "Store_Code",
         F.col("month").alias("valid_from"),
-        F.add_months(nxt, -1).alias("valid_to"),
+        F.add_months(F.lead("month").over(store), -1).alias("valid_to"),
         *[F.col(f"a.{c}").alias(c) for c in ATTRIBUTES],
     )
 
 
-def merge_history(spark: SparkSession, versions: DataFrame, path: str) -> DataFrame:
-    """Merge new versions into the history table under `path`, replacing the
-    history of every store they cover, and return the merged table.
+def merge_history(spark: SparkSession, months: DataFrame, path: str) -> DataFrame:
+    """Merge store months into the history under `path`, replacing what it had
+    for the same store and month, and return all versions.
 
     Each merge writes a new snapshot folder and records it in `_current`, so
     a reader never sees a half-written table and a failed merge leaves the
@@ -54,13 +51,14 @@ def merge_history(spark: SparkSession, versions: DataFrame, path: str) -> DataFr
     """
     pointer = f"{path}/_current"
     try:
-        current = spark.read.text(pointer).first()[0]
-        existing = spark.read.parquet(f"{path}/{current}")
-        kept = existing.join(versions.select("Store_Code").distinct(), "Store_Code", "left_anti")
-        merged = kept.unionByName(versions.select(*HISTORY_COLUMNS))
-    except AnalysisException:
-        merged = versions.select(*HISTORY_COLUMNS)
+        old = spark.read.parquet(f"{path}/{spark.read.text(pointer).first()[0]}/months")
+        new = months.select(F.col("Store_Code").alias("_s"), F.col("month").alias("_m"))
+        same = old["Store_Code"].eqNullSafe(new["_s"]) & (old["month"] == new["_m"])
+        months = months.unionByName(old.join(new, same, "left_anti"))
+    except AnalysisException:  # the first merge
+        pass
     snapshot = f"snapshot-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(f"{path}/{snapshot}")
+    months.write.parquet(f"{path}/{snapshot}/months")
+    versions(spark.read.parquet(f"{path}/{snapshot}/months")).write.parquet(f"{path}/{snapshot}/versions")
     spark.createDataFrame([(snapshot,)], "value string").coalesce(1).write.mode("overwrite").text(pointer)
-    return spark.read.parquet(f"{path}/{snapshot}")
+    return spark.read.parquet(f"{path}/{snapshot}/versions")

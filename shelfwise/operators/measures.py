@@ -2,11 +2,11 @@
 explicit grain.
 
 Store and product attributes reach the fact through many-to-one joins to
-the dimensions (AQE broadcasts them when small). Period measures never use
-`lag`: each monthly row is emitted once for its own month and once shifted
-into the following months, and a single aggregation lines the months up.
-That handles gaps, vanished pairs and new pairs in one shuffle instead of a
-self full-join, and partial aggregation keeps hot keys map-side.
+the dimensions (AQE broadcasts them when small). Month-over-month movement
+lines a pair's months up in a window. Other period measures emit each monthly
+row once for its own month and once shifted into the following months, and a
+single aggregation lines the months up. Both handle gaps, vanished pairs and
+new pairs in one shuffle instead of a self full-join.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from shelfwise.operators.model import StarModel
 MONEY = "decimal(28,2)"
 
 
-def enriched_fact(model: StarModel) -> DataFrame:
-    """Fact rows with store and product attributes looked up by code.
+def enriched_fact(model: StarModel, products: bool = True) -> DataFrame:
+    """Fact rows with store attributes and, unless left out, product attributes
+    looked up by code.
 
     The fact's own account is kept as `Fact_Account`; `Account_Name` is the
     store's account from the store dimension.
@@ -30,15 +31,14 @@ def enriched_fact(model: StarModel) -> DataFrame:
     stores = model.dim_store.select(
         F.col("Store_Code").alias("_sc"), "Store_Name", "Account_Name", "State", "City", "Pincode"
     )
-    products = model.dim_product.select(
-        F.col("Product_Code").alias("_pc"), "Product_Name", "Category", "Manufacturer_Name", "Clean_Therapy_Area"
-    )
     fact = model.fact.withColumnRenamed("Account_Name", "Fact_Account")
-    return (
-        fact.join(stores, fact["Store_Code"].eqNullSafe(F.col("_sc")), "left")
-        .join(products, fact["Product_Code"].eqNullSafe(F.col("_pc")), "left")
-        .drop("_sc", "_pc")
+    rows = fact.join(stores, fact["Store_Code"].eqNullSafe(F.col("_sc")), "left").drop("_sc")
+    if not products:
+        return rows
+    named = model.dim_product.select(
+        F.col("Product_Code").alias("_pc"), "Product_Name", "Category", "Manufacturer_Name", "Clean_Therapy_Area"
     )
+    return rows.join(named, rows["Product_Code"].eqNullSafe(F.col("_pc")), "left").drop("_pc")
 
 
 def apply_filters(
@@ -84,7 +84,7 @@ def monthly_totals(model: StarModel) -> DataFrame:
 
 def account_month_totals(model: StarModel) -> DataFrame:
     """What each chain (the store's account) holds each month."""
-    return enriched_fact(model).groupBy("Date", "Account_Name").agg(
+    return enriched_fact(model, products=False).groupBy("Date", "Account_Name").agg(
         _sum_money("Stock_Cost_Value").alias("cost"),
         _sum_money("Stock_Qty").alias("qty"),
         F.count_distinct("Product_Code").alias("skus"),
@@ -135,7 +135,7 @@ def store_coverage(model: StarModel) -> DataFrame:
         F.count(F.lit(1)).alias("store_universe")
     )
     stocked = (
-        enriched_fact(model)
+        enriched_fact(model, products=False)
         .where(F.col("Stock_Qty") > 0)
         .groupBy(F.col("Date").alias("_sd"), F.col("Account_Name").alias("_sa"))
         .agg(F.count_distinct("Store_Code").alias("stores_with_inventory"))
@@ -171,15 +171,22 @@ def _model_months(model: StarModel) -> DataFrame:
 def mom_movement(model: StarModel) -> DataFrame:
     """Month-over-month change per store and product (summed over accounts)."""
     keys = ["Store_Code", "Product_Code"]
-    src = model.fact.select("Date", *keys, "Stock_Cost_Value", "Stock_Qty")
-    s = shifted_months(src, keys, {"_v": "Stock_Cost_Value", "_q": "Stock_Qty"}, range(0, 2))
-    now, before = F.col("_shift") == 0, F.col("_shift") == 1
-    g = s.groupBy("_mi", *keys).agg(
-        F.sum(F.when(now, F.col("_v"))).cast(MONEY).alias("value"),
-        F.sum(F.when(now, F.col("_q"))).cast(MONEY).alias("qty"),
-        F.sum(F.when(before, F.col("_v"))).cast(MONEY).alias("prior_value"),
-        F.sum(F.when(before, F.col("_q"))).cast(MONEY).alias("prior_qty"),
-    )
+    # One shuffle by pair serves the sums and the windows.
+    monthly = model.fact.repartition(*keys).groupBy(month_index("Date").alias("_mi"), *keys).agg(
+        F.sum("Stock_Cost_Value").cast(MONEY).alias("v"), F.sum("Stock_Qty").cast(MONEY).alias("q")
+    )
+    pair = Window.partitionBy(*keys).orderBy("_mi")
+    follows = F.lag("_mi").over(pair) == F.col("_mi") - 1
+    ends = F.coalesce(F.lead("_mi").over(pair) != F.col("_mi") + 1, F.lit(True))
+    none = F.lit(None).cast(MONEY)
+    row = lambda mi, v, q, pv, pq: F.struct(mi.alias("_mi"), v.alias("value"), q.alias("qty"), pv.alias("prior_value"), pq.alias("prior_qty"))
+    lined_up = monthly.select(
+        *keys, "_mi", "v", "q", F.when(follows, F.lag("v").over(pair)).alias("pv"), F.when(follows, F.lag("q").over(pair)).alias("pq"), ends.alias("ends")
+    )
+    # A pair without rows in the following month has vanished there.
+    own = row(F.col("_mi"), F.col("v"), F.col("q"), F.col("pv"), F.col("pq"))
+    gone = row(F.col("_mi") + 1, none, none, F.col("v"), F.col("q"))
+    g = lined_up.select(*keys, F.inline(F.when(F.col("ends"), F.array(own, gone)).otherwise(F.array(own))))
     g = g.join(F.broadcast(_model_months(model)), "_mi", "left_semi")
     zero = F.lit(0).cast(MONEY)
     delta = (F.coalesce("value", zero) - F.coalesce("prior_value", zero)).cast(MONEY)
@@ -236,7 +243,7 @@ def movement_by_therapy(model: StarModel) -> DataFrame:
 def l3m_comparison(model: StarModel) -> DataFrame:
     """Each chain's value in a month against its mean over the three
     previous calendar months that have a value."""
-    monthly = enriched_fact(model).groupBy("Date", "Account_Name").agg(
+    monthly = enriched_fact(model, products=False).groupBy("Date", "Account_Name").agg(
         F.sum("Stock_Cost_Value").alias("v")
     )
     s = shifted_months(monthly, ["Account_Name"], {"_v": "v"}, range(0, 4))
@@ -347,18 +354,18 @@ def dead_stock_list(model: StarModel, movement: DataFrame | None = None) -> Data
 
 
 def value_by_state(model: StarModel) -> DataFrame:
-    return enriched_fact(model).groupBy("Date", "State").agg(_sum_money("Stock_Cost_Value").alias("value"))
+    return enriched_fact(model, products=False).groupBy("Date", "State").agg(_sum_money("Stock_Cost_Value").alias("value"))
 
 
 def value_by_city(model: StarModel) -> DataFrame:
-    return enriched_fact(model).groupBy("Date", "State", "City").agg(
+    return enriched_fact(model, products=False).groupBy("Date", "State", "City").agg(
         _sum_money("Stock_Cost_Value").alias("value"),
         F.count_distinct("Store_Code").alias("stores"),
     )
 
 
 def store_value_by_account(model: StarModel) -> DataFrame:
-    return enriched_fact(model).groupBy("Date", "Account_Name", "Store_Name").agg(
+    return enriched_fact(model, products=False).groupBy("Date", "Account_Name", "Store_Name").agg(
         _sum_money("Stock_Cost_Value").alias("value")
     )
 
@@ -408,7 +415,7 @@ def account_therapy_matrix(model: StarModel) -> DataFrame:
 
 def geo_rollup(model: StarModel) -> DataFrame:
     """Value and distinct stores at each level of State > City > Store_Name."""
-    g = enriched_fact(model).rollup("Date", "State", "City", "Store_Name").agg(
+    g = enriched_fact(model, products=False).rollup("Date", "State", "City", "Store_Name").agg(
         _sum_money("Stock_Cost_Value").alias("value"),
         F.count_distinct("Store_Code").alias("stores"),
         F.grouping_id().alias("_gid"),
@@ -497,7 +504,7 @@ def mrp_margin_by_account(model: StarModel) -> DataFrame:
     """Cost against MRP value of the stock each chain (store's account)
     holds per month. margin = (MRP - cost) / MRP; NULL when the chain
     reports no MRP value (layout C sheets carry none)."""
-    g = enriched_fact(model).groupBy("Date", "Account_Name").agg(
+    g = enriched_fact(model, products=False).groupBy("Date", "Account_Name").agg(
         _sum_money("Stock_Cost_Value").alias("cost"),
         _sum_money("Stock_MRP_Value").alias("mrp"),
     )

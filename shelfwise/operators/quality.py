@@ -91,7 +91,8 @@ def sku_lookup(sku_reference: DataFrame) -> DataFrame:
     )
 
 
-def _fact_with_sku(model: StarModel, sku_reference: DataFrame) -> DataFrame:
+def fact_with_sku(model: StarModel, sku_reference: DataFrame) -> DataFrame:
+    """The fact with the SKU_No of each product code, null where it has none."""
     skus = sku_lookup(sku_reference)
     fact = model.fact.withColumn("_code", drop_trailing_dot_zero("Product_Code"))
     return fact.join(skus, "_code", "left").drop("_code")
@@ -100,7 +101,7 @@ def _fact_with_sku(model: StarModel, sku_reference: DataFrame) -> DataFrame:
 def sku_rekey_fact(model: StarModel, sku_reference: DataFrame) -> DataFrame:
     """The fact re-keyed from chain product codes to SKU numbers; codes with
     no SKU stay in the totals under one 'SKU Not Found' member."""
-    f = _fact_with_sku(model, sku_reference)
+    f = fact_with_sku(model, sku_reference)
     return f.groupBy("Date", "Store_Code", F.coalesce("SKU_No", F.lit(NOT_FOUND)).alias("SKU_No")).agg(
         F.sum("Stock_Qty").cast(MONEY).alias("Stock_Qty"),
         F.sum("Stock_Cost_Value").cast(MONEY).alias("Stock_Cost_Value"),
@@ -109,7 +110,7 @@ def sku_rekey_fact(model: StarModel, sku_reference: DataFrame) -> DataFrame:
 
 def sku_not_found_report(model: StarModel, sku_reference: DataFrame) -> DataFrame:
     """Fact product codes with no SKU, with the value they carry."""
-    f = _fact_with_sku(model, sku_reference).where(F.col("SKU_No").isNull())
+    f = fact_with_sku(model, sku_reference).where(F.col("SKU_No").isNull())
     g = f.groupBy("Product_Code").agg(
         F.sum("Stock_Cost_Value").cast(MONEY).alias("cost"),
         F.count_distinct("Date").alias("months"),

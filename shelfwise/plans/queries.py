@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import conform as cf
-from shelfwise.operators import analytics, geo, manifest, measures, model, quality
+from shelfwise.operators import analytics, comparisons, geo, manifest, measures, model, quality
 from shelfwise.operators.model import StarModel
 from shelfwise.session import fresh_work_dir
 from shelfwise.sources.tables import StockInputs
@@ -47,7 +47,8 @@ def _read_conformed(spark: SparkSession, path: str) -> DataFrame:
 
 def conformed_rows(spark: SparkSession, root: str) -> DataFrame:
     """The published conformed rows of `root` (partitioned by month and
-    account), conformed on first use in the session."""
+    account), conformed on first use in the session. The row counts per month
+    and account are written beside them."""
     path = _CONFORMED.get(_key(spark, root))
     if path is not None:
         try:
@@ -55,7 +56,8 @@ def conformed_rows(spark: SparkSession, root: str) -> DataFrame:
         except AnalysisException:
             _CONFORMED.pop(_key(spark, root), None)
     path = fresh_work_dir(spark, "conformed")
-    cf.write_conformed(cf.conform_stock_feeds(inputs(spark, root)), path)
+    published = cf.write_conformed(cf.conform_stock_feeds(inputs(spark, root)), path)
+    cf.load_row_counts(published).write.parquet(f"{path}_row_counts")
     _CONFORMED[_key(spark, root)] = path
     return _read_conformed(spark, path)
 
@@ -168,7 +170,8 @@ def main_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_negative(spark: SparkSession, root: str) -> DataFrame:
-    return model.quarantine_negative(conformed_rows(spark, root))
+    """The quarantine table that the model build writes."""
+    return star_model(spark, root).quarantine
 
 
 def fact_staging(spark: SparkSession, root: str) -> DataFrame:
@@ -389,3 +392,22 @@ def mrp_margin_by_account(spark: SparkSession, root: str) -> DataFrame:
 
 def dead_stock_aging(spark: SparkSession, root: str) -> DataFrame:
     return measures.dead_stock_aging(star_model(spark, root))
+
+
+# Comparisons ------------------------------------------------------------------
+
+
+def sku_cost_by_chain(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.sku_cost_by_chain(star_model(spark, root), inputs(spark, root).sku_reference)
+
+
+def store_value_trend(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.store_value_trend(star_model(spark, root))
+
+
+def stock_transfer_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.stock_transfer_candidates(star_model(spark, root))
+
+
+def slicer_totals(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.slicer_totals(mapped_model(spark, root))

@@ -893,7 +893,60 @@ FROM aged GROUP BY 1, 2""",
 )
 
 # Every statement above, by the query name it checks.
+SKU_COST_BY_CHAIN_SQL = _with(
+    MODEL_CTES,
+    f""", sku AS (SELECT {_t('Product_Code')} AS code, min(SKU_No) AS SKU_No FROM sku_reference GROUP BY 1),
+sums AS (
+  SELECT Date, SKU_No, Account_Name, CAST(sum(Stock_Qty) AS DECIMAL(28,2)) AS qty, CAST(sum(Stock_Cost_Value) AS DECIMAL(28,2)) AS cost
+  FROM fact f JOIN sku s ON regexp_replace(f.Product_Code, '[.]0$', '') = s.code
+  WHERE SKU_No IS NOT NULL GROUP BY ALL HAVING sum(Stock_Qty) > 0),
+costs AS (SELECT *, CAST(cost AS DOUBLE) / CAST(qty AS DOUBLE) AS unit_cost FROM sums)
+SELECT *, min(unit_cost) OVER w AS lowest_unit_cost,
+       CASE WHEN min(unit_cost) OVER w > 0 THEN unit_cost / min(unit_cost) OVER w END AS premium
+FROM costs WINDOW w AS (PARTITION BY Date, SKU_No) QUALIFY count(*) OVER w >= 2""",
+)
+
+STORE_VALUE_TREND_SQL = _with(
+    MODEL_CTES,
+    """, stores AS (
+  SELECT Date, Store_Code, Store_Account AS Account_Name, CAST(sum(Stock_Cost_Value) AS DECIMAL(28,2)) AS value FROM ef GROUP BY ALL),
+medians AS (SELECT *, median(CAST(value AS DOUBLE)) OVER (PARTITION BY Date, Account_Name) AS chain_median FROM stores),
+ratios AS (SELECT *, CASE WHEN chain_median <> 0 THEN CAST(value AS DOUBLE) / chain_median END AS ratio FROM medians)
+SELECT r.*, p.ratio AS prior_ratio, CASE WHEN p.ratio <> 0 THEN r.ratio / p.ratio END AS ratio_change
+FROM ratios r LEFT JOIN ratios p ON p.Store_Code IS NOT DISTINCT FROM r.Store_Code AND p.Date = CAST(r.Date - INTERVAL 1 MONTH AS DATE)""",
+)
+
+STOCK_TRANSFER_CANDIDATES_SQL = _with(
+    MODEL_CTES,
+    """, placed AS (SELECT m.*, s.Account_Name, s.State, s.City FROM movement m JOIN dim_store s ON m.Store_Code = s.Store_Code)
+SELECT a.Date, a.Product_Code, a.Store_Code AS from_store, b.Store_Code AS to_store,
+       a.qty AS surplus_qty, a.value AS surplus_value, b.prior_qty AS sold_out_qty
+FROM placed a JOIN placed b ON a.Date = b.Date AND a.Product_Code = b.Product_Code AND a.Account_Name = b.Account_Name
+ AND a.State = b.State AND a.City = b.City
+WHERE a.flag = 'Dead' AND a.qty > 0 AND coalesce(b.qty, 0) = 0 AND b.prior_qty > 0 AND a.City <> 'UNASSIGNED'""",
+)
+
+SLICER_TOTALS_SQL = _with(
+    MODEL_CTES,
+    """, rows AS (
+  SELECT m.*, s.Account_Name, s.State, p.Clean_Therapy_Area FROM movement m
+  LEFT JOIN dim_store s ON m.Store_Code = s.Store_Code LEFT JOIN dim_product p ON m.Product_Code = p.Product_Code)
+SELECT Date, grouping(Account_Name) = 1 AS all_accounts, Account_Name, grouping(State) = 1 AS all_states, State,
+       grouping(Clean_Therapy_Area) = 1 AS all_areas, Clean_Therapy_Area,
+       CAST(coalesce(sum(value), 0) AS DECIMAL(28,2)) AS value, CAST(coalesce(sum(qty), 0) AS DECIMAL(28,2)) AS qty,
+       count(DISTINCT CASE WHEN value IS NOT NULL THEN coalesce('c' || Product_Code, '') END) AS skus,
+       count(DISTINCT CASE WHEN value IS NOT NULL THEN coalesce('c' || Store_Code, '') END) AS stores,
+       CAST(sum(prior_value) AS DECIMAL(28,2)) AS prior_value,
+       CAST(coalesce(sum(value), 0) - coalesce(sum(prior_value), 0) AS DECIMAL(28,2)) AS delta,
+       CAST(coalesce(sum(value) FILTER (flag = 'Dead'), 0) AS DECIMAL(28,2)) AS dead_value
+FROM rows GROUP BY Date, CUBE (Account_Name, State, Clean_Therapy_Area)""",
+)
+
 BY_QUERY = {
+    "sku_cost_by_chain": SKU_COST_BY_CHAIN_SQL,
+    "store_value_trend": STORE_VALUE_TREND_SQL,
+    "stock_transfer_candidates": STOCK_TRANSFER_CANDIDATES_SQL,
+    "slicer_totals": SLICER_TOTALS_SQL,
     "conform_stock_feeds": CONFORM_STOCK_FEEDS_SQL,
     "conform_layout_a": CONFORM_LAYOUT_A_SQL,
     "conform_layout_b": CONFORM_LAYOUT_B_SQL,

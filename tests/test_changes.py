@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.analytics import product_code_components
 from shelfwise.operators.graph import connected_components
+from shelfwise.operators.history import merge_history, store_months, versions
 from shelfwise.operators.manifest import file_versions
 from shelfwise.operators.model import DuplicateKeyError
 from shelfwise.plans import queries as q
+from shelfwise.plans.jobs import merge_category_template
+from shelfwise.sources import csv_export
 
 
 @pytest.mark.parametrize("query", [q.dim_store, q.monthly_totals, q.unit_cost_anomalies, q.store_coverage])
@@ -50,3 +53,30 @@ def test_files_received_together_share_a_version(spark):
     rows = [(1, "A", "f", 1), (2, "A", "f", 1), (3, "A", "f", 2)]
     files = spark.createDataFrame(rows, "file_id long, account_name string, file_name string, received_at long")
     assert {r["file_id"]: r["version"] for r in file_versions(files).collect()} == {1: 1, 2: 1, 3: 3}
+
+
+def test_history_merged_by_month_equals_one_merge(spark, odd, tmp_path):
+    months = store_months(q.conformed_rows(spark, odd).where("Stock_Qty >= 0")).cache()
+    labels = [r[0] for r in months.select("month").distinct().orderBy(F.desc("month")).collect()]
+    assert len(labels) > 1
+    for label in [*labels, labels[0]]:  # newest first, and one month twice
+        merged = merge_history(spark, months.where(F.col("month") == label), str(tmp_path))
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(merged) == rows(versions(months))
+
+
+def test_the_category_sheet_is_read_by_the_next_merge(spark, odd, tmp_path):
+    sheet = str(tmp_path / "sheet")
+    first = merge_category_template(spark, odd, sheet)
+    assert first.where("new").count() > 0
+    second = merge_category_template(spark, odd, sheet)
+    assert second.where("new").count() == 0 and second.count() == first.count()
+
+
+def test_export_columns_are_read_by_name(spark, tmp_path):
+    # A made-up export line, columns in reverse order.
+    names = csv_export.EXPORT_COLUMNS[::-1]
+    values = {"Stock_Qty": "1.50", "Store_Code": "007", "Unit_Cost": "2.0000"}
+    (tmp_path / "part-0.csv").write_text(",".join(names) + "\n" + ",".join(values.get(n, "") for n in names) + "\n")
+    row = csv_export.read_conformed_csv(spark, str(tmp_path)).first()
+    assert (row.seq, row.Store_Code, str(row.Stock_Qty), row.City) == (1, "007", "1.50", None)
