@@ -1,8 +1,9 @@
-"""Names for helper columns beside a caller's own."""
+"""Helper columns beside a caller's own, and the first rows of groups of any size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def unused(table: DataFrame, name: str) -> str:
@@ -11,3 +12,14 @@ def unused(table: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def first_rows(rows: DataFrame, group: str, order: list[Column], limit: int) -> DataFrame:
+    """The first `limit` rows of each group, numbered from 1 in the column `n`.
+
+    A group is first cut down in 64 parts, so that no task gets more than 64
+    times `limit` rows of it, however many rows or partitions there are.
+    """
+    part = F.pmod(F.xxhash64(*order), F.lit(64))
+    few = rows.withColumn("n", F.row_number().over(Window.partitionBy(group, part).orderBy(*order))).where(F.col("n") <= limit)
+    return few.withColumn("n", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col("n") <= limit)

@@ -15,9 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import first_rows
+
 UNKNOWN = "und"
 _PLACES = 1 << 13
 _BLOCK = 1 << 18
@@ -102,10 +104,8 @@ def fit(
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     # Chosen by hash alone; only the chosen texts are read again. Their number
     # is bounded by `per_language`, so the choice can be sent to all tasks.
-    chosen = rows.select("lang", F.xxhash64("text").alias("h")).distinct().withColumn(
-        "n", F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    )
-    chosen = chosen.where(F.col("n") <= per_language).select("lang", "h")
+    hashes = rows.select("lang", F.xxhash64("text").alias("h")).distinct()
+    chosen = first_rows(hashes, "lang", [F.col("h")], per_language).select("lang", "h")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

@@ -21,9 +21,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import first_rows
 from shelfwise.llm.language import held_out
 
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -216,9 +217,7 @@ def fit(docs: DataFrame, labels: DataFrame, toxic: int = 600, plain: int = 1800)
     that any label row calls toxic is toxic."""
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     usable = docs.where(F.col("text").isNotNull()).select("doc_id").distinct().join(known, "doc_id")
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    # The common limit is applied before the shuffle too.
-    ranked = usable.withColumn("n", F.row_number().over(order)).where(F.col("n") <= max(toxic, plain))
+    ranked = first_rows(usable, "toxic", [F.xxhash64("doc_id"), F.col("doc_id")], max(toxic, plain))
     chosen = ranked.where(F.col("n") <= F.when(F.col("toxic") == 1, toxic).otherwise(plain))
     # Small enough to send to all tasks: the two numbers bound it.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id").where(F.col("text").isNotNull())

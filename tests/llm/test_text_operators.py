@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm import bpe, chat, decontaminate, language, line_dedup, secrets, simhash, token_counts, toxicity
+from shelfwise.llm.columns import first_rows
 
 DOCS = "doc_id long, text string, _id string"
 
@@ -168,3 +169,10 @@ def test_fingerprint_of_few_words(text, words):
     hashes = [xxhash.xxh64_intdigest(b" ".join(parts[i : i + 4]), 42) for i in range(words)]
     bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > words)
     assert simhash.simhash(text) & (2**64 - 1) == bits
+
+
+def test_first_rows_of_a_large_group(spark):
+    rows = spark.range(5000).select("id", F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("kind"))
+    found = first_rows(rows, "kind", [F.col("id")], 7).collect()
+    assert sorted((r["kind"], r["n"], r["id"]) for r in found if r["kind"] == "small") == [("small", n + 1, n * 10) for n in range(7)]
+    assert sorted(r["id"] for r in found if r["kind"] == "large") == [1, 2, 3, 4, 5, 6, 7]
