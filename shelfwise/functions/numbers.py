@@ -40,11 +40,13 @@ def row_unit_cost(cost_raw: Column, qty_raw: Column) -> Column:
     """Unrounded cost / unrounded quantity, half-even to 4 places, when the
     quantity is positive; otherwise 0.
 
-    The operands are narrowed first so that Spark's decimal division keeps 14
-    fractional digits instead of the minimum 6.
+    Operands are narrowed first, so that Spark's decimal division keeps enough
+    fractional digits: 14 for a quantity of up to 8 decimals, 10 for others.
     """
-    ratio = F.try_divide(cost_raw.cast("decimal(32,16)"), qty_raw.cast("decimal(24,8)"))
-    rounded = F.bround(ratio, 4)
+    short = qty_raw.try_cast("decimal(24,8)")
+    ratio = F.try_divide(cost_raw.cast("decimal(32,16)"), short)
+    fine = F.try_divide(cost_raw.try_cast("decimal(28,18)"), qty_raw)
+    rounded = F.bround(F.when(short == qty_raw, ratio).otherwise(F.coalesce(fine, ratio)), 4)
     fits = F.abs(rounded) < F.lit(10**14)
     return (
         F.when(qty_raw > 0, F.when(fits, rounded))

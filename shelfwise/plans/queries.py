@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import conform as cf
-from shelfwise.operators import analytics, comparisons, geo, manifest, measures, model, quality
+from shelfwise.operators import analytics, comparisons, geo, manifest, measures, model, quality, restatements
 from shelfwise.operators.model import StarModel
 from shelfwise.session import fresh_work_dir
 from shelfwise.sources.tables import StockInputs
@@ -148,6 +148,11 @@ def late_file_report(spark: SparkSession, root: str) -> DataFrame:
     return manifest.late_file_report(inputs(spark, root).stock_files)
 
 
+def value_restatements(spark: SparkSession, root: str) -> DataFrame:
+    inp = inputs(spark, root)
+    return restatements.value_restatements(inp.stock_files, restatements.file_costs(inp))
+
+
 def superseded_file_report(spark: SparkSession, root: str) -> DataFrame:
     inp = inputs(spark, root)
     return manifest.superseded_file_report(inp.stock_files, _line_counts(inp))

@@ -942,6 +942,46 @@ SELECT Date, grouping(Account_Name) = 1 AS all_accounts, Account_Name, grouping(
 FROM rows GROUP BY Date, CUBE (Account_Name, State, Clean_Therapy_Area)""",
 )
 
+
+def _file_cost(table: str, layout: str, cell: str) -> str:
+    return (
+        f"SELECT file_id, round_even({_n(cell)}, 2) AS cost FROM (SELECT DISTINCT file_id, row_no, {cell} FROM {table}) "
+        f"WHERE file_id IN (SELECT file_id FROM stock_files WHERE layout = '{layout}')"
+    )
+
+
+# The files that count are found anew for every time at which one arrived.
+VALUE_RESTATEMENTS_SQL = f"""WITH costs AS (
+  SELECT file_id, sum(cost) AS cost FROM (
+    {_file_cost('stock_rows_a', 'A', 'n_pur_amt')}
+    UNION ALL {_file_cost('stock_rows_b', 'B', 'Cost_Value_E_Tax')}
+    UNION ALL {_file_cost('stock_rows_c', 'C', 'StkValue')}) GROUP BY 1
+),
+files AS (SELECT DISTINCT file_id, account_name, file_name, received_at, {_month('report_month')} AS month FROM stock_files),
+times AS (SELECT DISTINCT account_name, received_at AS moment FROM files),
+counting AS (
+  SELECT t.account_name, t.moment, f.month, f.file_id FROM times t
+  JOIN files f ON f.account_name = t.account_name AND f.received_at <= t.moment
+  QUALIFY row_number() OVER (PARTITION BY t.account_name, t.moment, f.file_name ORDER BY f.received_at DESC, f.file_id DESC) = 1
+),
+states AS (
+  SELECT m.account_name, m.month, t.moment, list(c.file_id ORDER BY c.file_id) FILTER (c.file_id IS NOT NULL) AS ids,
+         count(c.file_id) AS files, coalesce(sum(k.cost), 0) AS cost
+  FROM (SELECT DISTINCT account_name, month FROM files WHERE month IS NOT NULL) m
+  JOIN times t ON t.account_name = m.account_name
+  LEFT JOIN counting c ON c.account_name = m.account_name AND c.month = m.month AND c.moment = t.moment
+  LEFT JOIN costs k ON k.file_id = c.file_id
+  GROUP BY ALL
+),
+changed AS (
+  SELECT * FROM states
+  QUALIFY ids IS DISTINCT FROM lag(ids) OVER (PARTITION BY account_name, month ORDER BY moment)
+)
+SELECT account_name AS Account_Name, month AS Date, moment AS received_at, files, CAST(cost AS DECIMAL(28,2)) AS cost,
+       CAST(cost - coalesce(lag(cost) OVER (PARTITION BY account_name, month ORDER BY moment), 0) AS DECIMAL(28,2)) AS change
+FROM changed"""
+
+
 BY_QUERY = {
     "sku_cost_by_chain": SKU_COST_BY_CHAIN_SQL,
     "store_value_trend": STORE_VALUE_TREND_SQL,
@@ -992,6 +1032,7 @@ BY_QUERY = {
     "new_vanished_counts": NEW_VANISHED_COUNTS_SQL,
     "keyword_city_state": KEYWORD_CITY_STATE_SQL,
     "late_file_report": LATE_FILE_REPORT_SQL,
+    "value_restatements": VALUE_RESTATEMENTS_SQL,
     "export_conformed_csv": EXPORT_CONFORMED_CSV_SQL,
     "load_conformed_csv": EXPORT_CONFORMED_CSV_SQL,
     "preview_conformed_rows": PREVIEW_CONFORMED_ROWS_SQL,

@@ -76,7 +76,8 @@ def test_half_even_rounding(spark, cell, expected):
 
 @pytest.mark.parametrize(
     "cost, qty, expected",
-    [("5988.97", "40", "149.7242"), ("288.03", "8", "36.0038"), ("100", "0", "0"), ("100", "-2", "0"), ("10", "3", "3.3333")],
+    [("5988.97", "40", "149.7242"), ("288.03", "8", "36.0038"), ("100", "0", "0"), ("100", "-2", "0"), ("10", "3", "3.3333"),
+     ("1", "0.000000001", "1000000000"), ("3", "2.0000000000004", "1.5")],
 )
 def test_row_unit_cost_exact_half_even(spark, cost, qty, expected):
     df = spark.createDataFrame([(cost, qty)], "c string, q string")
