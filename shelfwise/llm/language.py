@@ -5,7 +5,8 @@ to a fixed number of places), weighted by TF-IDF and scaled to length 1. Each
 language has several centroids, found by clustering its training texts, so a
 language may have several ways of writing. A text belongs to the language of
 the centroid nearest by cosine. It is rejected if it is farther from every
-centroid than nearly all training texts were from theirs.
+centroid than nearly all stretches of training texts of its length were from
+theirs: the shorter a text, the less it resembles its own language.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from shelfwise.llm.columns import first_rows
 UNKNOWN = "und"
 _PLACES = 1 << 13
 _BLOCK = 1 << 18
+_LENGTHS = 1 << np.arange(12)  # the length classes of texts, by their least number of characters
 
 
 def ngram_counts(text: str | None) -> np.ndarray:
@@ -58,12 +60,13 @@ def has_letter(text: str | None) -> bool:
 
 @dataclass
 class Centroids:
-    """A fitted classifier: one row of `centres` per centroid."""
+    """A fitted classifier: one row of `centres` per centroid, and the least
+    similarity for each of `_LENGTHS`."""
 
     idf: np.ndarray
     centres: np.ndarray
     languages: list[str]
-    least: float
+    least: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         x = np.log1p(counts) * self.idf
@@ -72,14 +75,17 @@ class Centroids:
     def classify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine to the nearest centroid, and whether rejected."""
         known = np.array([has_letter(t) for t in texts], bool)
-        names, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+        names, score, least = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
         for at in range(0, len(texts), 256):
             rows = at + np.flatnonzero(known[at : at + 256])
             if rows.size and self.languages:
-                near = self.vectors(np.stack([ngram_counts(texts[i]) for i in rows])) @ self.centres.T
+                counts = np.stack([ngram_counts(texts[i]) for i in rows])
+                near = self.vectors(counts) @ self.centres.T
+                length = counts.sum(1) / 3 + 1  # n characters have 3 n - 3 n-grams
+                least[rows] = self.least[np.searchsorted(_LENGTHS, length, "right") - 1]
                 names[rows] = np.array(self.languages, object)[near.argmax(1)]
                 score[rows] = np.clip(near.max(1), 0, 1)
-        return list(names), score, ~known | (score < self.least)
+        return list(names), score, ~known | (score < least) | (not self.languages)
 
 
 def _cluster(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
@@ -95,6 +101,12 @@ def _cluster(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     return centres[share >= min(0.05, share.max())]
 
 
+def _stretches(texts: list[str], length: int) -> list[str]:
+    """The start, middle and end of each text that is long enough."""
+    cut = [t[at : at + length] for t in texts if len(t) >= length for at in sorted({0, (len(t) - length) // 2, len(t) - length})]
+    return [t for t in cut if has_letter(t)]
+
+
 def fit(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 300, clusters: int = 4, seed: int = 5
 ) -> Centroids:
@@ -107,29 +119,36 @@ def fit(
     hashes = rows.select("lang", F.xxhash64("text").alias("h")).distinct()
     chosen = first_rows(hashes, "lang", [F.col("h")], per_language).select("lang", "h")
 
+    longest = 2 * int(_LENGTHS[-1])
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             b = b[[has_letter(t) for t in b["text"]]]
-            yield pd.DataFrame({"lang": b["lang"], "h": b["h"], "counts": [ngram_counts(t).tobytes() for t in b["text"]]})
+            counts = [ngram_counts(t).tobytes() for t in b["text"]]
+            middle = [t[max(0, len(t) - longest) // 2 :][:longest] for t in b["text"]]
+            yield pd.DataFrame({"lang": b["lang"], "h": b["h"], "counts": counts, "middle": middle})
 
     texts = rows.withColumn("h", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "h"], "left_semi")
-    sample = texts.select("text", "lang", "h").mapInPandas(count, "lang string, h long, counts binary").dropDuplicates(["lang", "h"]).toPandas()
+    sample = texts.select("text", "lang", "h").mapInPandas(count, "lang string, h long, counts binary, middle string").dropDuplicates(["lang", "h"]).toPandas()
     if sample.empty:
-        return Centroids(np.ones(_PLACES, np.float32), np.zeros((0, _PLACES), np.float32), [], 1.0)
+        return Centroids(np.ones(_PLACES, np.float32), np.zeros((0, _PLACES), np.float32), [], np.zeros(len(_LENGTHS)))
     sample = sample.sort_values(["lang", "h"])
     counts = np.stack([np.frombuffer(c, np.float32) for c in sample["counts"]])
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-    model = Centroids(idf, np.zeros((0, _PLACES), np.float32), [], 0.0)
-    x, rng, nearest = model.vectors(counts), np.random.default_rng(seed), []
+    model = Centroids(idf, np.zeros((0, _PLACES), np.float32), [], np.zeros(len(_LENGTHS)))
+    x, rng, nearest = model.vectors(counts), np.random.default_rng(seed), [[] for _ in _LENGTHS]
     for lang, rows_of in sample.reset_index(drop=True).groupby("lang").groups.items():
         own = x[rows_of.to_numpy()]
         centres = _cluster(own, clusters, rng)
-        nearest.append((own @ centres.T).max(1))
+        for found, length in zip(nearest, _LENGTHS.tolist()):
+            if parts := _stretches(sample["middle"].iloc[rows_of].to_list(), length):
+                found.append((model.vectors(np.stack([ngram_counts(t) for t in parts])) @ centres.T).max(1))
         model.centres = np.vstack([model.centres, centres])
         model.languages += [lang] * len(centres)
-    # A quarter of the similarity that all but one in a hundred training texts
-    # reach: texts of one word stay, what is in none of the languages goes.
-    model.least = float(np.quantile(np.concatenate(nearest), 0.01)) / 4
+    # What all but one in a hundred stretches of a length reach. A length that
+    # no training text has takes over from the next shorter one.
+    least = [np.quantile(np.concatenate(found), 0.01) if found else 0.0 for found in nearest]
+    model.least = np.maximum.accumulate(least)
     return model
 
 

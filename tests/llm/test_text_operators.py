@@ -144,6 +144,15 @@ def test_language_on_held_out_rows(spark):
     assert language.keep_known_languages(given).count() > 0.99 * given.count()
 
 
+def test_texts_in_a_language_not_learned_are_rejected(spark):
+    given = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").where("n_chars >= 100")
+    for lang in ("de", "en", "es", "fr"):
+        model = language.fit(given.where(F.col("lang") != lang))
+        gone = given.select("lang", language.identified(given, model)["rejected"].cast("int").alias("gone"))
+        share = {r["other"]: r["gone"] for r in gone.groupBy((F.col("lang") == lang).alias("other")).agg(F.avg("gone").alias("gone")).collect()}
+        assert share[True] > 0.95 and share[False] < 0.03, (lang, share)
+
+
 def test_toxicity_on_held_out_rows(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     given, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
