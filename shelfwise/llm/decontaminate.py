@@ -45,22 +45,20 @@ def align(item: np.ndarray, text: np.ndarray) -> float:
 class Seeds:
     """An index of the five-word sequences of a block of test items.
 
-    A sequence that more than `common` items share is a stock phrase and seeds
-    no search, unless an item has nothing rarer. Items of fewer than five words
-    are not searched.
+    Every sequence seeds a search for every item that holds it. An item is
+    aligned only where enough of its words occur for the score asked for, so a
+    stock phrase of many items costs little. Items of fewer than five words are
+    not searched.
     """
 
-    def __init__(self, items: list[tuple[object, str | None]], size: int = 5, common: int = 10):
+    def __init__(self, items: list[tuple[object, str | None]], size: int = 5):
         self.size, self.number = size, {}
         held = [(i, [self.number.setdefault(w, len(self.number) + 1) for w in words(t)]) for i, t in items]
         self.items = [(i, np.array(w, np.int64)) for i, w in held if len(w) >= size]
-        places = defaultdict(list)
+        self.places = defaultdict(list)
         for at, (_, w) in enumerate(self.items):
             for offset, code in enumerate(self._codes(w).tolist()):
-                places[code].append((at, offset))
-        stock = {c for c, where in places.items() if len({at for at, _ in where}) > common}
-        rare = {at for c, where in places.items() if c not in stock for at, _ in where}
-        self.places = {c: kept for c, where in places.items() if (kept := [p for p in where if c not in stock or p[0] not in rare])}
+                self.places[code].append((at, offset))
         self.codes = np.array(sorted(self.places), np.uint64)
 
     def _codes(self, numbers: np.ndarray) -> np.ndarray:
@@ -87,15 +85,20 @@ class Seeds:
         for s, code in zip(start[self.codes[at] == codes].tolist(), codes[self.codes[at] == codes].tolist()):
             for item, offset in self.places[code]:
                 hits[item].add(s - offset)
-        out = []
+        out, held, enough = [], np.zeros(len(self.number) + 1, bool), least - 1e-9
+        held[numbers] = True
         for item, begins in hits.items():
             name, item_words = self.items[item]
+            if held[item_words].mean() < enough:  # a score is at most the share of words found
+                continue
             slack, best, reach = item_words.size // 4 + self.size, 0.0, -math.inf
             for begin in sorted(begins):
                 if begin <= reach or best >= 1:  # within the stretch just compared
                     continue
                 reach = begin + slack
-                best = max(best, align(item_words, numbers[max(0, begin - slack) : reach + item_words.size + slack]))
+                stretch = numbers[max(0, begin - slack) : reach + item_words.size + slack]
+                if np.isin(item_words, stretch).mean() >= enough:
+                    best = max(best, align(item_words, stretch))
             if best >= least:
                 out.append((name, best))
         return out

@@ -114,6 +114,15 @@ def test_leaks_verbatim_and_edited(spark):
     assert decontaminate.drop_leaks(docs(spark, texts), bench).count() == len(texts) - 2
 
 
+def test_leaked_passage_of_many_items(spark):
+    passage = " ".join(f"p{i}" for i in range(200))
+    items = [(n, f"{passage} " + " ".join(f"q{n}x{i}" for i in range(10))) for n in range(12)]
+    bench = spark.createDataFrame([*items, (99, "p1 p2 p3 p4 p5 and then other words that are not there")], "item_id long, text string")
+    found = decontaminate.leaked_items(docs(spark, [(1, f"before {passage} after"), (2, "p1 p2 p3 p4 p5")]), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, n) for n in range(12)}
+    assert all(abs(r["score"] - 200 / 210) < 1e-6 for r in found)
+
+
 def test_bpe_and_counts_equal_the_libraries(spark, tmp_path):
     import sentencepiece
     import tokenizers
