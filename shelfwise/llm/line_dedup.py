@@ -1,16 +1,24 @@
 """Repeated lines across a corpus: of equal and nearly equal lines, the first
 one stays.
 
-Lines are nearly equal if one word replaced, added or left out turns one into
-the other. They are found by their deletion neighbourhood: a line's variants
+Lines are nearly equal if few edits turn one into the other: one word replaced,
+added or left out for every five words of the longer line.
+
+Lines one edit apart are found by their deletion neighbourhood: a line's variants
 are the line itself and the line without each one of its words. Two lines
 within one edit always have a variant in common, so a join on hashed variants
 finds them without comparing lines with each other.
 
-All work is done by DataFrame functions, in three steps. Exact copies are
+Lines of ten or more words may be more edits apart. The longer line of a pair
+is cut into one piece more than the edits allowed, so one piece is untouched and
+stands in the other line, near the same place. Lines that meet on a piece are
+compared by their edit distance.
+
+All work is done by DataFrame functions, in four steps. Exact copies are
 summed up by the digest of their words. A line one edit away from another also
 shares the half of its words that the edit does not touch, so only lines that
 share such a half go on to the third step, where their variants are joined.
+The last step joins the pieces of long lines.
 """
 
 from __future__ import annotations
@@ -93,6 +101,72 @@ def _near_copies(lines: DataFrame) -> DataFrame:
     return found.join(lines, "row").join(theirs, "other").where(_one_edit(F.col("words"), F.col("theirs"))).select("row").distinct()
 
 
+def _runs(words: Column, size: int, step: int, count: Column) -> Column:
+    """(at, key) of `count` runs of `size` words, one every `step` words."""
+    places = F.sequence(F.lit(0), (count - 1) * step, F.lit(step))
+    return F.transform(places, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, F.lit(size))).alias("key")))
+
+
+def _outlines(lines: DataFrame) -> DataFrame:
+    """(row, n, p, q): the number of words and 128 bits, each the parity of the
+    words hashed to it. An edit changes two of the bits at most."""
+    place = lambda w: F.pmod(F.xxhash64(w), F.lit(128)).cast("int")
+    bit = lambda w, half: F.when(F.floor(place(w) / 64) == half, F.call_function("shiftleft", F.lit(1).cast("long"), place(w) % 64))
+    bits = lambda half: F.aggregate("words", F.lit(0).cast("long"), lambda x, w: x.bitwiseXOR(F.coalesce(bit(w, half), F.lit(0))))
+    return lines.select("row", F.size("words").alias("n"), bits(0).alias("p"), bits(1).alias("q"))
+
+
+def _as_characters(words: Column, seed: int) -> Column:
+    """One character per word, by a hash, so that the edit distance of texts is
+    that of the words."""
+    character = lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(seed), w), F.lit(1_000_000)) + 65_536), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, character), "")), "UTF-32")
+
+
+def _alike(pairs: DataFrame, lines: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The rows of `pairs`, of (row, other), whose lines are nearly equal."""
+    named = lambda table, end: table.select(*[F.col(c).alias(end if c == "row" else f"{end}_{c}") for c in table.columns])
+    joined = lambda rows, table: rows.join(named(table, "row"), "row").join(named(table, "other"), "other")
+    edits = lambda x, y: F.floor(F.greatest(x, y) / 5).cast("int")
+    differ = lambda c: F.bit_count(F.col(f"row_{c}").bitwiseXOR(F.col(f"other_{c}")))
+    close = joined(pairs, outlines).where(differ("p") + differ("q") <= 2 * edits(F.col("row_n"), F.col("other_n")))
+    ours, theirs = F.col("row_words"), F.col("other_words")
+    most = edits(F.size(ours), F.size(theirs))
+    # Two hashes, as words with equal characters would hide an edit.
+    within = lambda seed: F.call_function("levenshtein", _as_characters(ours, seed), _as_characters(theirs, seed), most) >= 0
+    return joined(close.select("row", "other"), lines).where(within(1) & within(2)).select("row").distinct()
+
+
+def _far_copies(lines: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of `lines`, of (row, words), of ten or more words or nearly so,
+    that have a nearly equal earlier one. Rows in `found` are known to have one;
+    they are not looked at again, but others may be copies of them."""
+    n, words = F.size("words"), F.col("words")
+    outlines = materialise(_outlines(lines), "lines")
+    count = F.floor(n / 5).cast("int") + 1
+    pieces = F.when(n >= 20, _runs(words, 4, 4, count)).otherwise(_runs(words, 3, 3, count))
+    pieces = lines.where(n >= 10).select("row", n.alias("n"), F.inline(pieces))
+    # Most of a large group of copies are like its first line. They are found
+    # first, so that not all of the group is compared with all.
+    firsts = pieces.groupBy("key").agg(F.min("row").alias("other"), F.max("row").alias("last")).where("other < last").select("key", "other")
+    pairs = pieces.join(firsts, "key").where("other < row").select("row", "other").distinct()
+    easy = materialise(_alike(pairs.join(found, "row", "left_anti"), lines, outlines), "lines")
+    known = found.union(easy).withColumn("known", F.lit(True))
+    # A line of 20 words or more has pieces of four words, and its copies have
+    # 16 words or more.
+    three = F.when(n < 20, _runs(words, 3, 1, n - 2)).otherwise(F.array())
+    four = F.when(n >= 16, _runs(words, 4, 1, n - 3)).otherwise(F.array())
+    runs = lines.where(n >= 8).select("row", n.alias("n"), F.inline(F.concat(three, four)))
+    marked = lambda rows: rows.join(known, "row", "left").withColumn("open", F.col("known").isNull())
+    long, short = marked(pieces).alias("l"), marked(runs).alias("s")
+    edits = F.floor(F.col("l.n") / 5)
+    meet = (F.col("l.key") == F.col("s.key")) & F.col("l.n").between(F.col("s.n"), F.col("s.n") + edits)
+    later = F.when(F.col("l.row") > F.col("s.row"), F.col("l.open")).otherwise(F.col("s.open") & (F.col("l.row") < F.col("s.row")))
+    met = long.join(short, meet & (F.abs(F.col("l.at") - F.col("s.at")) <= edits) & later)
+    pairs = met.select(F.greatest("l.row", "s.row").alias("row"), F.least("l.row", "s.row").alias("other")).distinct()
+    return easy.union(_alike(pairs, lines, outlines))
+
+
 def _may_be_in(ids: DataFrame, column: Column, bits: int = 1 << 26) -> tuple[DataFrame, Column, Column]:
     """A filter of fixed size for the values of `ids.id`: a table of bitmaps (8
     MB in all, whatever the number of ids), the key that joins it, and the test
@@ -110,8 +184,8 @@ def _may_be_in(ids: DataFrame, column: Column, bits: int = 1 << 26) -> tuple[Dat
 def first_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, kept): for each text the places, from 0, of the lines that stay.
 
-    A line goes if an earlier one is equal, or within one edit if both have at
-    least 5 words. Earlier means a smaller id (null first), then a smaller
+    A line goes if an earlier one is equal or, if both have at least 5 words,
+    within one edit for every 5 words of the longer one. Earlier means a smaller id (null first), then a smaller
     place. Words are told apart by white space and case. Blank lines are not in
     the result. Rows that repeat an id and a text are one document; of rows
     with one id and different texts, equal lines at equal places all stay.
@@ -119,36 +193,39 @@ def first_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("no", "line"))
     lines = lines.where(F.btrim("line", F.lit(" \t\r\f\x0b")) != "").select("id", "no", _words(F.col("line")).alias("words"))
     hashed = lines.select(
-        "id", "no", F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), F.col("words")).alias("b"), _halves(F.col("words")).alias("halves")
+        "id", "no", F.size("words").alias("n"), F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), F.col("words")).alias("b"), _halves(F.col("words")).alias("halves")
     )
     first = F.min(F.struct("id", "no")).alias("first")
-    distinct = materialise(hashed.groupBy("a", "b", "halves").agg(first), "lines")
+    distinct = materialise(hashed.groupBy("a", "b", "n", "halves").agg(first), "lines")
 
     halves = distinct.select("a", F.explode("halves").alias("half"))
     one = Window.partitionBy("half")
     shared = halves.select("a", F.min("a").over(one).alias("x"), F.max("a").over(one).alias("y")).where("x <> y").select("a").distinct()
     # Sorted, so that the number given to each line keeps their order.
-    chosen = distinct.select("first", "a", "b").join(shared, "a", "left_semi").orderBy("first")
+    chosen = distinct.select("first", "a", "b", "n").join(shared.withColumn("half", F.lit(True)), "a", "left")
+    chosen = chosen.where("half or n >= 8").withColumn("half", F.col("half").isNotNull()).orderBy("first")
     chosen = materialise(chosen.withColumn("row", F.monotonically_increasing_id()), "lines")
     near = materialise(_texts_of(chosen, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))), "lines")
-    copies = chosen.join(_near_copies(near), "row", "left_semi").select("a", "b")
+    found = materialise(_near_copies(near.where("half").select("row", "words")), "lines")
+    found = found.union(_far_copies(near.select("row", "words"), found))
+    copies = chosen.join(found, "row", "left_semi").select("a", "b")
     kept = distinct.select("first", "a", "b").join(copies, ["a", "b"], "left_anti")
     return kept.groupBy(F.col("first.id").alias("id")).agg(F.array_sort(F.collect_set("first.no")).alias("kept"))
 
 
 def _texts_of(chosen: DataFrame, docs: DataFrame) -> DataFrame:
-    """(row, words) of the chosen lines, read from the documents again. Only
+    """(row, half, words) of the chosen lines, read from the documents again. Only
     documents that may hold one are moved."""
-    places = chosen.groupBy(F.col("first.id").alias("_id")).agg(F.collect_list(F.struct("first.no", "a", "b", "row")).alias("places"))
+    places = chosen.groupBy(F.col("first.id").alias("_id")).agg(F.collect_list(F.struct("first.no", "a", "b", "row", "half")).alias("places"))
     pages, page, may_hold = _may_be_in(chosen.select("first.id"), F.col("id"))
     texts = docs.join(F.broadcast(pages), page == F.col("_page")).where(may_hold).select("id", "text")
     texts = texts.join(places.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")))
     found = texts.select(F.split("text", "\n").alias("lines"), F.inline("places")).select(
-        "row", "a", "b", _words(F.get("lines", F.col("no"))).alias("words")
+        "row", "half", "a", "b", _words(F.get("lines", F.col("no"))).alias("words")
     )
     # Rows that repeat an id may have another text there.
     same = (F.xxhash64("words") == F.col("a")) & (F.xxhash64(F.lit(1), F.col("words")) == F.col("b"))
-    return found.where(same).select("row", "words").dropDuplicates(["row"])
+    return found.where(same).select("row", "half", "words").dropDuplicates(["row"])
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

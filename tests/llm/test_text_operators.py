@@ -43,9 +43,12 @@ def test_weak_secrets_need_their_complement(spark):
 
 
 def near(x, y):
-    head = next((i for i, (a, b) in enumerate(zip(x, y)) if a != b), min(len(x), len(y)))
-    tail = next((i for i, (a, b) in enumerate(zip(x[::-1], y[::-1])) if a != b), min(len(x), len(y)))
-    return abs(len(x) - len(y)) <= 1 and min(len(x), len(y)) >= 5 and head + tail >= max(len(x), len(y)) - 1
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        last, row = row, [i]
+        for j, b in enumerate(y, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (a != b)))
+    return min(len(x), len(y)) >= 5 and row[-1] <= max(len(x), len(y)) // 5
 
 
 def test_lines_against_all_pairs(spark):
@@ -71,6 +74,21 @@ def test_lines_against_all_pairs(spark):
     assert {r["id"]: r["kept"] for r in line_dedup.first_lines(docs(spark, texts)).collect()} == kept
 
 
+def test_long_lines_against_all_pairs(spark):
+    rng = random.Random(4)
+    base = [[f"w{rng.randrange(60)}" for _ in range(n)] for n in (8, 10, 12, 15, 19, 20, 24, 25, 40, 60)]
+    lines = []
+    for i in range(250):
+        words = list(base[i % len(base)])
+        for _ in range(rng.randrange(len(words) // 4 + 2)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = [f"x{rng.randrange(60)}"] * rng.randrange(2)
+        lines.append(words)
+    kept = {i for i, x in enumerate(lines) if x not in lines[:i] and not any(near(x, y) for y in lines[:i])}
+    found = line_dedup.first_lines(docs(spark, [(i, " ".join(x)) for i, x in enumerate(lines)])).collect()
+    assert {r["id"] for r in found} == kept and 20 < len(kept) < 200
+
+
 def test_line_dedup_of_odd_rows(spark):
     given = docs(spark, [*odd_texts(), (9, "no id"), (10, "new\n\nno id")])
     found = sorted(((r["doc_id"] or 0, r["text"]) for r in line_dedup.drop_repeated_lines(given).collect()), key=str)
