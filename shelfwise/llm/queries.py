@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, decontaminate, language, line_dedup, nearest, secrets, simhash, token_counts, toxicity
+from shelfwise.llm import (
+    bpe, decontaminate, filter_audit, language, licences, line_dedup, nearest, secrets, simhash, token_counts, toxicity,
+)
 from shelfwise.session import fresh_work_dir
 
 TOKEN_LIMIT = 4096
@@ -72,3 +74,13 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document."""
     return toxicity.toxicity_scores(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def licence_wording(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licences.licence_report(table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove, in every order."""
+    return filter_audit.filter_steps(table(spark, root, "documents"), table(spark, root, "labels"))
