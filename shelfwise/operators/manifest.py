@@ -134,6 +134,14 @@ def _has_required(layout: str) -> F.Column:
     return cond
 
 
+def lacks_columns(layout: F.Column) -> F.Column:
+    """Whether `header` lacks a column that the layout requires."""
+    missing = F.lit(False)
+    for name in REQUIRED_COLUMNS:
+        missing = F.when(layout == name, ~_has_required(name)).otherwise(missing)
+    return missing
+
+
 def manifest_problem(layout_col: str = "layout") -> F.Column:
     """The first failing manifest-only check of a file, or NULL: month label,
     sheet name, then required header columns."""
@@ -143,13 +151,10 @@ def manifest_problem(layout_col: str = "layout") -> F.Column:
         ((layout == "A") & (F.coalesce(F.col("sheet_name"), F.lit("")) != "Sheet1"))
         | ((layout == "B") & (F.coalesce(sheet, F.lit("")) != "Store_SOH"))
     )
-    missing = F.lit(False)
-    for name in REQUIRED_COLUMNS:
-        missing = F.when(layout == name, ~_has_required(name)).otherwise(missing)
     return (
         F.when(~is_month_label("report_month"), "bad_month")
         .when(wrong_sheet, "wrong_sheet")
-        .when(missing, "missing_columns")
+        .when(lacks_columns(layout), "missing_columns")
     )
 
 

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     IntegerType,
     LongType,
     StringType,
@@ -36,6 +37,10 @@ STOCK_FILES = StructType(
     ]
 )
 
+STOCK_WORKBOOKS = StructType(
+    [StructField("file_id", LongType()), *_text("file_name", "layout"), StructField("content", BinaryType())]
+)
+
 _LINE = [StructField("file_id", LongType()), StructField("row_no", IntegerType())]
 
 STOCK_ROWS_A = StructType(
@@ -71,6 +76,7 @@ CITY_KEYWORDS = StructType([StructField("priority", IntegerType()), *_text("keyw
 
 SCHEMAS: dict[str, StructType] = {
     "stock_files": STOCK_FILES,
+    "stock_workbooks": STOCK_WORKBOOKS,
     "stock_rows_a": STOCK_ROWS_A,
     "stock_rows_b": STOCK_ROWS_B,
     "stock_rows_c": STOCK_ROWS_C,
@@ -106,6 +112,10 @@ class StockInputs:
     def stock_files(self) -> DataFrame:
         return self._read("stock_files")
 
+    @cached_property
+    def stock_workbooks(self) -> DataFrame:
+        return self._read("stock_workbooks")
+
     @cached_property
     def stock_rows_a(self) -> DataFrame:
         return self._read("stock_rows_a")

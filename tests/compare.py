@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import shutil
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
@@ -17,6 +18,15 @@ TABLES = [
 ]
 
 
+def writable_copy(source: str, target: Path) -> None:
+    """Copy the tables of a folder, but not that the folder is read-only."""
+    for file in Path(source).rglob("*.parquet"):
+        if file.is_file():
+            place = target / file.relative_to(source)
+            place.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copyfile(file, place)
+
+
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

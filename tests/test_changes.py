@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
+from compare import writable_copy
 from shelfwise.operators.analytics import product_code_components
 from shelfwise.operators.graph import connected_components
 from shelfwise.operators.history import merge_history, store_months, versions
@@ -29,7 +28,7 @@ def test_therapy_reports_refuse_repeated_category_keys(spark, odd):
 
 def test_a_changed_folder_is_read_again(spark, small, tmp_path):
     root = tmp_path / "delivery"
-    shutil.copytree(small, root)
+    writable_copy(small, root)
     before = q.conformed_rows(spark, str(root)).count()
     files = spark.read.parquet(f"{small}/stock_files.parquet").where("layout <> 'A'")
     files.toPandas().to_parquet(root / "stock_files.parquet", coerce_timestamps="us")

@@ -65,6 +65,15 @@ def test_export_order(spark, small):
     assert len(rows) == 400 and rows[0]["Report_Month"] == "April 2026"
 
 
+def test_names_with_line_breaks_read_back(spark, tmp_path):
+    rows = spark.range(3).select((F.col("id") + 1).alias("seq"), *[
+        (F.lit(1.5) if f.dataType.simpleString() != "string" else F.format_string('a\n"%s", b\\', "id")).cast(f.dataType).alias(f.name)
+        for f in csv_export.CSV_SCHEMA.fields
+    ])
+    csv_export.write_conformed_csv(rows, str(tmp_path / "export"))
+    assert as_set(csv_export.read_conformed_csv(spark, str(tmp_path / "export"))) == as_set(rows)
+
+
 def test_load_fails_on_malformed_amount(spark):
     import pytest
 

@@ -4,12 +4,11 @@ are loaded."""
 
 from __future__ import annotations
 
-import shutil
-
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from compare import writable_copy
 from shelfwise.operators import conform as cf, model as md
 from shelfwise.plans.refresh import MonthlyRefresh
 from shelfwise.sources.tables import StockInputs
@@ -25,7 +24,7 @@ def corrected(spark, small, tmp_path_factory):
     """The tables with three made-up corrections of first-month files: one now
     for another month, one with an unreadable month, one without lines."""
     root = tmp_path_factory.mktemp("corrected") / "delivery"
-    shutil.copytree(small, root)
+    writable_copy(small, root)
     files = StockInputs(spark, small).stock_files.toPandas()
     months = list(dict.fromkeys(files.sort_values("received_at")["report_month"]))
     again = files[files["report_month"] == months[0]].drop_duplicates("account_name").copy()
