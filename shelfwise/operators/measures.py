@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.months import index_to_date, month_index
 from shelfwise.functions.numbers import crore, crore_label, safe_ratio
 from shelfwise.operators.model import StarModel
+from shelfwise.operators.ranking import with_rank
 
 MONEY = "decimal(28,2)"
 
@@ -264,27 +265,13 @@ def l3m_comparison(model: StarModel) -> DataFrame:
 
 def abc_classification(model: StarModel) -> DataFrame:
     """Products (by name) ranked by value per month, with the cumulative
-    share and the A/B/C class.
-
-    The window is partitioned by month and runs on one row per product name,
-    so a task holds a month's catalogue, never fact rows.
-    """
+    share and the A/B/C class."""
     by_name = enriched_fact(model).groupBy("Date", "Product_Name").agg(
         F.sum("Stock_Cost_Value").cast(MONEY).alias("value")
     )
-    ordered = Window.partitionBy("Date").orderBy(F.col("value").desc())
-    running = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("Date")
-    ranked = by_name.select(
-        "Date",
-        "Product_Name",
-        "value",
-        F.rank().over(ordered).cast("int").alias("rank"),
-        F.sum("value").over(running).alias("_cum"),
-        F.sum("value").over(whole).alias("_total"),
-    )
-    valid = F.col("_total") > 0
-    cum, total = F.col("_cum"), F.col("_total")
+    ranked = with_rank(by_name, "Date", "value")
+    valid = F.col("total") > 0
+    cum, total = F.col("running"), F.col("total")
     abc = (
         F.when(~valid, None)
         .when(cum * 100 <= total * 80, "A")
@@ -384,13 +371,8 @@ def manufacturer_value_share(model: StarModel) -> DataFrame:
     g = enriched_fact(model).groupBy("Date", "Manufacturer_Name").agg(
         _sum_money("Stock_Cost_Value").alias("value")
     )
-    month = Window.partitionBy("Date")
-    return g.select(
-        "Date",
-        "Manufacturer_Name",
-        "value",
-        safe_ratio(F.col("value"), F.sum("value").over(month)).alias("share"),
-        F.rank().over(month.orderBy(F.col("value").desc())).cast("int").alias("rank"),
+    return with_rank(g, "Date", "value").select(
+        "Date", "Manufacturer_Name", "value", safe_ratio("value", "total").alias("share"), "rank"
     )
 
 

@@ -135,9 +135,9 @@ def dim_product(clean: DataFrame, category_map: DataFrame) -> DataFrame:
     )
 
 
-def dim_date(staging: DataFrame) -> DataFrame:
-    """One row per month that occurs in the fact."""
-    months = staging.select("Report_Month").distinct().withColumn("Date", month_start("Report_Month"))
+def dim_date(rows: DataFrame) -> DataFrame:
+    """One row per month that occurs in clean rows, or sums of them."""
+    months = rows.select("Report_Month").distinct().withColumn("Date", month_start("Report_Month"))
     return months.select(
         "Report_Month",
         "Date",

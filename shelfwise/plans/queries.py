@@ -10,12 +10,14 @@ folders under the session's checkpoint root.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import conform as cf
-from shelfwise.operators import analytics, comparisons, geo, manifest, measures, model, quality, restatements
+from shelfwise.operators import analytics, comparisons, geo, manifest, measures, model, quality, restatements, slicing
 from shelfwise.operators.model import StarModel
 from shelfwise.session import fresh_work_dir
 from shelfwise.sources.tables import StockInputs
@@ -416,3 +418,12 @@ def stock_transfer_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def slicer_totals(spark: SparkSession, root: str) -> DataFrame:
     return comparisons.slicer_totals(mapped_model(spark, root))
+
+
+def sliced_report_tables(
+    spark: SparkSession, root: str, slices: slicing.Slices = slicing.Slices(
+        accounts=["Carelane Chemists", "Medora Care"], months=[dt.date(2026, 5, 1), dt.date(2026, 6, 1)]
+    )
+) -> DataFrame:
+    """The report pages' tables under one shared choice of filters."""
+    return slicing.sliced(slicing.report_tables, mapped_model(spark, root), slices, months_back=1)

@@ -982,7 +982,32 @@ SELECT account_name AS Account_Name, month AS Date, moment AS received_at, files
 FROM changed"""
 
 
+SLICED_REPORT_TABLES_SQL = _with(
+    MODEL_CTES,
+    """,
+months AS (SELECT Date FROM dim_date WHERE Date IN (DATE '2026-05-01', DATE '2026-06-01')),
+members AS (
+  SELECT Date, Stock_Cost_Value AS v, unnest(['Account_Name', 'State', 'Clean_Therapy_Area', 'Product_Name']) AS report,
+         unnest([Store_Account, State, Clean_Therapy_Area, Product_Name]) AS member
+  FROM ef WHERE Store_Account IN ('Carelane Chemists', 'Medora Care')
+),
+sums AS (SELECT Date, report, member, sum(v) AS v FROM members GROUP BY ALL),
+found AS (
+  SELECT m.Date, report, member, sum(v) FILTER (s.Date = m.Date) AS value, sum(v) FILTER (s.Date < m.Date) AS prior_value
+  FROM months m JOIN sums s ON s.Date IN (m.Date, CAST(m.Date - INTERVAL 1 MONTH AS DATE)) GROUP BY ALL
+)
+SELECT Date, report, member, CAST(value AS DECIMAL(28,2)) AS value, CAST(prior_value AS DECIMAL(28,2)) AS prior_value,
+       CAST(coalesce(value, 0) - coalesce(prior_value, 0) AS DECIMAL(28,2)) AS delta,
+       CASE WHEN sum(value) OVER all_members > 0
+            THEN CAST(value AS DOUBLE) / CAST(sum(value) OVER all_members AS DOUBLE) END AS share,
+       CASE WHEN value IS NOT NULL
+            THEN CAST(rank() OVER (PARTITION BY Date, report ORDER BY value DESC NULLS LAST) AS INTEGER) END AS rank
+FROM found WINDOW all_members AS (PARTITION BY Date, report)""",
+)
+
+
 BY_QUERY = {
+    "sliced_report_tables": SLICED_REPORT_TABLES_SQL,
     "sku_cost_by_chain": SKU_COST_BY_CHAIN_SQL,
     "store_value_trend": STORE_VALUE_TREND_SQL,
     "stock_transfer_candidates": STOCK_TRANSFER_CANDIDATES_SQL,

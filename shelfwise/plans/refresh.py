@@ -23,6 +23,8 @@ run with nothing new changes nothing.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,7 @@ from shelfwise.functions.months import month_start
 from shelfwise.operators import measures, model as md, quality
 from shelfwise.operators.conform import CONFORMED_SCHEMA, conform_stock_feeds
 from shelfwise.operators.manifest import effective_files, file_key, file_months
+from shelfwise.operators.slicing import Slices, sliced
 from shelfwise.session import fresh_work_dir
 from shelfwise.sources.partitions import read_partitions, replace_partitions
 from shelfwise.sources.tables import SCHEMAS, FrameInputs, StockInputs
@@ -178,6 +181,7 @@ class MonthlyRefresh:
         clean = md.main_clean(conformed)
         staging = md.fact_staging(clean)
         fact = self.fact()
+        months = spark.read.parquet(self.path("partials/category_counts")).where("not _marker").select("Report_Month")
         dim = {n: spark.read.parquet(self.path(f"model/{snapshot}/{n}")) for n in ("dim_store", "dim_product", "category_counts")}
         return md.StarModel(
             conformed=conformed,
@@ -187,7 +191,7 @@ class MonthlyRefresh:
             fact=fact,
             dim_store=dim["dim_store"],
             dim_product=dim["dim_product"],
-            dim_date=md.dim_date(staging),
+            dim_date=md.dim_date(months),
             category_counts=dim["category_counts"],
         )
 
@@ -203,45 +207,42 @@ def monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
     return job.run()
 
 
+# Report tables by month, and how many earlier months each looks back to.
 DASHBOARD_TABLES = {
-    "executive_kpis": measures.executive_kpis,
-    "account_month_totals": measures.account_month_totals,
-    "value_by_state": measures.value_by_state,
-    "movement_by_month": measures.movement_by_month,
-    "account_therapy_matrix": measures.account_therapy_matrix,
-    "top_products": measures.top_products,
-    "store_value_by_account": measures.store_value_by_account,
-    "movement_by_therapy": measures.movement_by_therapy,
-    "gainers_decliners": measures.gainers_decliners,
-    "dead_stock_list": measures.dead_stock_list,
-    "value_by_city": measures.value_by_city,
-    "store_coverage": measures.store_coverage,
+    "executive_kpis": (measures.executive_kpis, 0),
+    "account_month_totals": (measures.account_month_totals, 0),
+    "value_by_state": (measures.value_by_state, 0),
+    "movement_by_month": (measures.movement_by_month, 1),
+    "account_therapy_matrix": (measures.account_therapy_matrix, 0),
+    "top_products": (measures.top_products, 0),
+    "store_value_by_account": (measures.store_value_by_account, 0),
+    "movement_by_therapy": (measures.movement_by_therapy, 1),
+    "gainers_decliners": (measures.gainers_decliners, 1),
+    "dead_stock_list": (measures.dead_stock_list, 1),
+    "value_by_city": (measures.value_by_city, 0),
+    "store_coverage": (measures.store_coverage, 0),
+    "store_drillthrough": (measures.store_drillthrough, 1),
 }
 
 
-def refresh_dashboard(model: md.StarModel, out_dir: str) -> DataFrame:
-    """Write every report table behind the dashboard pages for the latest
-    month of the model, plus the data-quality card, and return one row per
-    table with its row count (counted by Spark from the written tables)."""
+def refresh_dashboard(model: md.StarModel, out_dir: str, slices: Slices = Slices()) -> DataFrame:
+    """Write every report table behind the dashboard pages under shared filters,
+    by default for the latest month of the model, and the two tables that cover
+    all months: data quality and categories without a therapy area. Returns one
+    row per table with its row count, counted from the written tables."""
     spark = model.fact.sparkSession
-    latest = model.dim_date.agg(F.max("Date").alias("Date"))
+    latest = model.dim_date.agg(F.max("Date")).first()[0]
+    if slices.months is None:
+        slices = replace(slices, months=[latest] if latest else [])
+    unmapped = model.category_counts.where("Clean_Therapy_Area is null").drop("Clean_Therapy_Area")
+    tables = {name: sliced(build, model, slices, back) for name, (build, back) in DASHBOARD_TABLES.items()}
+    tables |= {"data_quality_summary": quality.data_quality_summary(model), "unmapped_categories": unmapped}
     counts = []
-    for name, build in DASHBOARD_TABLES.items():
-        table = build(model).join(F.broadcast(latest), "Date", "left_semi")
+    for name, table in tables.items():
         table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        counts.append(spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), "rows"
-        ))
-    quality.data_quality_summary(model).write.mode("overwrite").parquet(f"{out_dir}/data_quality_summary")
-    counts.append(
-        spark.read.parquet(f"{out_dir}/data_quality_summary").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("data_quality_summary").alias("table"), "rows"
-        )
-    )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.withColumn("month", F.lit(model.dim_date.agg(F.max("Date")).first()[0]).cast("date"))
+        written = spark.read.schema(table.schema).parquet(f"{out_dir}/{name}")
+        counts.append(written.agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")))
+    return reduce(DataFrame.unionByName, counts).withColumn("month", F.lit(latest).cast("date"))
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
