@@ -36,7 +36,7 @@ from shelfwise.operators import measures, model as md, quality
 from shelfwise.operators.conform import CONFORMED_SCHEMA, conform_stock_feeds
 from shelfwise.operators.manifest import effective_files, file_key, file_months
 from shelfwise.operators.slicing import Slices, sliced
-from shelfwise.session import fresh_work_dir
+from shelfwise.session import fresh_work_dir, materialise
 from shelfwise.sources.partitions import read_partitions, replace_partitions
 from shelfwise.sources.tables import SCHEMAS, FrameInputs, StockInputs
 
@@ -134,24 +134,36 @@ class MonthlyRefresh:
         rows = {layout: inputs.rows(layout) for layout in ("A", "B", "C")}
         conformed = conform_stock_feeds(FrameInputs(spark, self.root, versions, rows), files=files)
         keyed = conformed.join(files.select("file_id", file_key().alias("_file")), "file_id")
-        replaced = file_months(versions)
-        replace_partitions(keyed.select(*_FILES.fieldNames()), replaced, self.path("conformed"))
-        self._publish(replaced.select("Report_Month").distinct(), cmap)
+        replaced = file_months(versions).checkpoint()
+        loaded = materialise(keyed.select(*_FILES.fieldNames()), "refresh")
+        touched = self._months_after(loaded, replaced)
+        if touched is not None:  # else only files without a month came, which hold no stock
+            fact = md.fact_inventory(md.fact_staging(md.main_clean(touched)))
+            md.require_reconciled(md.reconcile(touched, fact))
+            replace_partitions(loaded, replaced, self.path("conformed"))
+            self._publish(touched, fact, replaced.select("Report_Month").distinct(), cmap)
         new.write.mode("append").parquet(self.path("loaded"))
         return self.fact()
 
-    def _publish(self, months: DataFrame, cmap: DataFrame) -> None:
-        """Rebuild the touched months' partials and fact, gate, then publish."""
-        spark = self.spark
+    def _months_after(self, loaded: DataFrame, replaced: DataFrame) -> DataFrame | None:
+        """The conformed rows of all touched months as they will be, before
+        anything is replaced."""
         # A refresh touches a handful of months; filtering on the labels
         # prunes the month folders of the conformed table at planning time.
-        labels = [r["Report_Month"] for r in months.collect()]
-        if not labels:  # only files without a month came, which hold no stock
-            return
-        touched = self.conformed().where(F.col("Report_Month").isin(labels)).checkpoint()
-        clean = md.main_clean(touched)
-        fact = md.fact_inventory(md.fact_staging(clean))
-        md.require_reconciled(md.reconcile(touched, fact))
+        labels = [r["Report_Month"] for r in replaced.select("Report_Month").distinct().collect()]
+        if not labels:
+            return None
+        try:
+            present = read_partitions(self.spark, _FILES, self.path("conformed")).where(F.col("Report_Month").isin(labels))
+            loaded = loaded.unionByName(present.join(replaced, ["Report_Month", "_file"], "left_anti"))
+        except AnalysisException:
+            pass  # the first load
+        return materialise(loaded.drop("_file"), "refresh")
+
+    def _publish(self, touched: DataFrame, fact: DataFrame, months: DataFrame, cmap: DataFrame) -> None:
+        """Rebuild the touched months' partials, fact and quarantine, then the
+        dimensions."""
+        spark, clean = self.spark, md.main_clean(touched)
         partials = {}
         for name, df in month_partials(clean).items():
             replace_partitions(df, months, self.path(f"partials/{name}"))

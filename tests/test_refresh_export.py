@@ -6,9 +6,10 @@ from __future__ import annotations
 import tempfile
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import jobs, queries as q
+from shelfwise.plans import jobs, queries as q, refresh
 from shelfwise.plans.refresh import MonthlyRefresh, refresh_dashboard
 from shelfwise.sources import csv_export
 from shelfwise.sources.tables import StockInputs
@@ -36,11 +37,28 @@ def test_refresh_in_runs_equals_full_build(spark, small):
     assert as_set(m.category_counts) == as_set(q.category_counts(spark, small))
 
 
+def test_nothing_is_published_if_the_gate_fails(spark, small, monkeypatch, tmp_path):
+    job = MonthlyRefresh(spark, small, str(tmp_path))
+    files = StockInputs(spark, small).stock_files
+    job.run(files.where("report_month like 'Apr%'"))
+    before = as_set(job.conformed()), as_set(job.fact())
+
+    def fails(check):
+        raise RuntimeError("not reconciled")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.md, "require_reconciled", fails)
+        with pytest.raises(RuntimeError):
+            job.run()
+    assert (as_set(job.conformed()), as_set(job.fact())) == before
+    assert as_set(job.run()) == as_set(q.fact_inventory(spark, small))
+
+
 def test_dashboard_tables_are_for_the_latest_month(spark, small):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     model = q.star_model(spark, small)
     summary = {r.table: r.rows for r in refresh_dashboard(model, work).collect()}
-    assert summary["executive_kpis"] == 1
+    assert summary["executive_kpis"] == 1 and summary["store_drillthrough"] > 0 and "unmapped_categories" in summary
     latest = model.dim_date.agg(F.max("Date")).first()[0]
     kpis = spark.read.parquet(f"{work}/executive_kpis").first()
     assert kpis.Date == latest
@@ -75,8 +93,6 @@ def test_names_with_line_breaks_read_back(spark, tmp_path):
 
 
 def test_load_fails_on_malformed_amount(spark):
-    import pytest
-
     d = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     # A made-up export line with an amount that does not parse.
     (d / "part-0.csv").write_text(",".join(csv_export.EXPORT_COLUMNS) + "\n" + ",".join(["x"] * 11 + ["1.5", "abc", "0", "0"]) + "\n")
