@@ -4,21 +4,19 @@ one stays.
 Lines are nearly equal if few edits turn one into the other: one word replaced,
 added or left out for every five words of the longer line.
 
-Lines one edit apart are found by their deletion neighbourhood: a line's variants
-are the line itself and the line without each one of its words. Two lines
-within one edit always have a variant in common, so a join on hashed variants
-finds them without comparing lines with each other.
-
-Lines of ten or more words may be more edits apart. The longer line of a pair
-is cut into one piece more than the edits allowed, so one piece is untouched and
-stands in the other line, near the same place. Lines that meet on a piece are
-compared by their edit distance.
-
-All work is done by DataFrame functions, in four steps. Exact copies are
-summed up by the digest of their words. A line one edit away from another also
-shares the half of its words that the edit does not touch, so only lines that
-share such a half go on to the third step, where their variants are joined.
-The last step joins the pieces of long lines.
+Lines of up to nine words may be one edit apart. They are found by their deletion
+neighbourhood: a line's variants are the line itself and the line without each
+one of its words. Two lines within one edit always have a variant in common, so a
+join on hashed variants finds them without comparing lines with each other.
+
+Longer lines may be more edits apart, and have too many variants. They are joined
+on their rarest words: of the rarest words of one line, more than the edits
+allowed, some must stand among the rarest of the other, near the same place. Only
+lines that share enough of them are compared by their edit distance. A phrase
+that many lines have in common makes no pairs, as its words aren't rare.
+
+All work is done by DataFrame functions. Exact copies are summed up by the
+digest of their words, and texts are read again only for lines that are compared.
 """
 
 from __future__ import annotations
@@ -30,6 +28,8 @@ from shelfwise.llm.columns import unused
 from shelfwise.session import materialise
 
 LEAST_WORDS = 5  # one word in five: lines are at least 80 % equal
+MOST_SHORT = 9  # words of lines that may be one edit apart
+BUCKETS = 1 << 18  # in which words are counted, to tell rare ones
 
 
 def _words(line: Column) -> Column:
@@ -101,19 +101,31 @@ def _near_copies(lines: DataFrame) -> DataFrame:
     return found.join(lines, "row").join(theirs, "other").where(_one_edit(F.col("words"), F.col("theirs"))).select("row").distinct()
 
 
-def _runs(words: Column, size: int, step: int, count: Column) -> Column:
-    """(at, key) of `count` runs of `size` words, one every `step` words."""
-    places = F.sequence(F.lit(0), (count - 1) * step, F.lit(step))
-    return F.transform(places, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, F.lit(size))).alias("key")))
+def _commonness(docs: DataFrame) -> Column:
+    """How common the words of a bucket are, as an array of `BUCKETS` small numbers.
+    It only sets the order in which words count as rare; any order gives the
+    same result."""
+    words = docs.select(F.explode(F.split("text", r"[ \t\r\f\x0b\n]+")).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(BUCKETS - 1).alias("at")).count()
+    level = dict(counts.select("at", F.round(4 * F.log2("count")).cast("int")).collect())
+    return F.from_json(F.lit(str([level.get(i, 0) for i in range(BUCKETS)])), "array<int>")
 
 
-def _outlines(lines: DataFrame) -> DataFrame:
-    """(row, n, p, q): the number of words and 128 bits, each the parity of the
-    words hashed to it. An edit changes two of the bits at most."""
-    place = lambda w: F.pmod(F.xxhash64(w), F.lit(128)).cast("int")
-    bit = lambda w, half: F.when(F.floor(place(w) / 64) == half, F.call_function("shiftleft", F.lit(1).cast("long"), place(w) % 64))
-    bits = lambda half: F.aggregate("words", F.lit(0).cast("long"), lambda x, w: x.bitwiseXOR(F.coalesce(bit(w, half), F.lit(0))))
-    return lines.select("row", F.size("words").alias("n"), bits(0).alias("p"), bits(1).alias("q"))
+def _rarest(hashes: Column, common: Column) -> Column:
+    """The rarest words of a line: two more than the edits it may be away from a
+    longer line. Each is one number: how common it is, 36 bits of its hash, and its
+    place in the last 16 bits."""
+
+    def ranked(h: Column, i: Column) -> Column:
+        level = F.get(common, h.bitwiseAND(BUCKETS - 1).cast("int")).cast("long")
+        word = F.shiftrightunsigned(h, 28).bitwiseAND(F.lit((1 << 36) - 1))
+        return F.shiftleft(level, 52) + F.shiftleft(word, 16) + F.least(i, F.lit(65_535))
+
+    return F.slice(F.sort_array(F.transform(hashes, ranked)), F.lit(1), _taken(F.size(hashes)))
+
+
+def _taken(n: Column) -> Column:
+    return F.floor(n / 4).cast("int") + 2
 
 
 def _as_characters(words: Column, seed: int) -> Column:
@@ -123,48 +135,57 @@ def _as_characters(words: Column, seed: int) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, character), "")), "UTF-32")
 
 
-def _alike(pairs: DataFrame, lines: DataFrame, outlines: DataFrame) -> DataFrame:
-    """The rows of `pairs`, of (row, other), whose lines are nearly equal."""
-    named = lambda table, end: table.select(*[F.col(c).alias(end if c == "row" else f"{end}_{c}") for c in table.columns])
-    joined = lambda rows, table: rows.join(named(table, "row"), "row").join(named(table, "other"), "other")
-    edits = lambda x, y: F.floor(F.greatest(x, y) / 5).cast("int")
-    differ = lambda c: F.bit_count(F.col(f"row_{c}").bitwiseXOR(F.col(f"other_{c}")))
-    close = joined(pairs, outlines).where(differ("p") + differ("q") <= 2 * edits(F.col("row_n"), F.col("other_n")))
-    ours, theirs = F.col("row_words"), F.col("other_words")
-    most = edits(F.size(ours), F.size(theirs))
+def _meeting(one: DataFrame, other: DataFrame, least: Column) -> DataFrame:
+    """(id, no, other_id, other_no, shared): lines and earlier ones that share at
+    least `least` of their rare words near the same place. The tables are aliased
+    l and s and hold (key, at, n, id, no); only open lines of l are looked at."""
+    edits = F.expr("greatest(l.n, s.n) div 5")
+    # What edits move before a word and after it adds up to all of them at most.
+    moved = F.abs(F.col("l.at") - F.col("s.at")) + F.abs(F.col("l.n") - F.col("l.at") - F.col("s.n") + F.col("s.at"))
+    sooner = F.expr("s.id < l.id OR s.id <=> l.id AND s.no < l.no OR s.id IS NULL AND l.id IS NOT NULL")
+    near = F.when(moved <= edits, F.col("l.open") & sooner)
+    met = one.alias("l").join(other.hint("shuffle_hash").alias("s"), (F.col("l.key") == F.col("s.key")) & near)
+    pairs = met.groupBy("l.id", "l.no", F.col("s.id").alias("other_id"), F.col("s.no").alias("other_no"))
+    return pairs.agg(F.count(F.lit(1)).alias("shared"), F.first(least).alias("least")).where("shared >= least").drop("least")
+
+
+def _alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b): digests of the first lines of `pairs` that are nearly equal to the
+    other one."""
+    pairs = materialise(pairs, "lines")
+    ends = pairs.select("id", "no").union(pairs.select("other_id", "other_no")).distinct()
+    texts = materialise(_texts_at(ends, docs), "lines")
+    named = lambda end: texts.select(*[F.col(c).alias(f"{end}{c}") for c in texts.columns])
+    on = lambda end: F.col(f"{end}id").eqNullSafe(F.col(f"_{end}id")) & (F.col(f"{end}no") == F.col(f"_{end}no"))
+    theirs = named("other_").withColumnsRenamed({"other_id": "_other_id", "other_no": "_other_no"})
+    both = pairs.join(named("").withColumnsRenamed({"id": "_id", "no": "_no"}), on("")).join(theirs, on("other_"))
+    most = F.floor(F.greatest(F.size("words"), F.size("other_words")) / 5).cast("int")
     # Two hashes, as words with equal characters would hide an edit.
-    within = lambda seed: F.call_function("levenshtein", _as_characters(ours, seed), _as_characters(theirs, seed), most) >= 0
-    return joined(close.select("row", "other"), lines).where(within(1) & within(2)).select("row").distinct()
-
-
-def _far_copies(lines: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of `lines`, of (row, words), of ten or more words or nearly so,
-    that have a nearly equal earlier one. Rows in `found` are known to have one;
-    they are not looked at again, but others may be copies of them."""
-    n, words = F.size("words"), F.col("words")
-    outlines = materialise(_outlines(lines), "lines")
-    count = F.floor(n / 5).cast("int") + 1
-    pieces = F.when(n >= 20, _runs(words, 4, 4, count)).otherwise(_runs(words, 3, 3, count))
-    pieces = lines.where(n >= 10).select("row", n.alias("n"), F.inline(pieces))
+    within = lambda seed: F.call_function("levenshtein", _as_characters(F.col("words"), seed), _as_characters(F.col("other_words"), seed), most) >= 0
+    return both.where(within(1) & within(2)).select("a", "b").distinct()
+
+
+def _far_copies(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b): digests of the lines that have a nearly equal earlier one, if one of
+    the two has ten words or more. `lines` is (id, no, n, a, b, rare)."""
+    lines = lines.where(F.size("rare") > 0)
+    words = lambda rows, rare: rows.select("id", "no", "n", "open", F.explode(rare).alias("x")).select(
+        F.shiftrightunsigned("x", 16).alias("key"), F.col("x").bitwiseAND(65_535).cast("int").alias("at"), "n", "id", "no", "open"
+    )
     # Most of a large group of copies are like its first line. They are found
-    # first, so that not all of the group is compared with all.
-    firsts = pieces.groupBy("key").agg(F.min("row").alias("other"), F.max("row").alias("last")).where("other < last").select("key", "other")
-    pairs = pieces.join(firsts, "key").where("other < row").select("row", "other").distinct()
-    easy = materialise(_alike(pairs.join(found, "row", "left_anti"), lines, outlines), "lines")
-    known = found.union(easy).withColumn("known", F.lit(True))
-    # A line of 20 words or more has pieces of four words, and its copies have
-    # 16 words or more.
-    three = F.when(n < 20, _runs(words, 3, 1, n - 2)).otherwise(F.array())
-    four = F.when(n >= 16, _runs(words, 4, 1, n - 3)).otherwise(F.array())
-    runs = lines.where(n >= 8).select("row", n.alias("n"), F.inline(F.concat(three, four)))
-    marked = lambda rows: rows.join(known, "row", "left").withColumn("open", F.col("known").isNull())
-    long, short = marked(pieces).alias("l"), marked(runs).alias("s")
-    edits = F.floor(F.col("l.n") / 5)
-    meet = (F.col("l.key") == F.col("s.key")) & F.col("l.n").between(F.col("s.n"), F.col("s.n") + edits)
-    later = F.when(F.col("l.row") > F.col("s.row"), F.col("l.open")).otherwise(F.col("s.open") & (F.col("l.row") < F.col("s.row")))
-    met = long.join(short, meet & (F.abs(F.col("l.at") - F.col("s.at")) <= edits) & later)
-    pairs = met.select(F.greatest("l.row", "s.row").alias("row"), F.least("l.row", "s.row").alias("other")).distinct()
-    return easy.union(_alike(pairs, lines, outlines))
+    # first, by the commonest of their rare words, so that not all of the group is
+    # compared with all.
+    few = words(lines.withColumn("open", F.lit(True)), F.slice("rare", -4, 4))
+    first = few.groupBy("key").agg(F.min(F.struct("id", "no", "n", "at")).alias("f")).select("key", "f.*")
+    likely = _meeting(few, first, F.lit(2)).groupBy("id", "no").agg(F.max_by(F.struct("other_id", "other_no"), "shared").alias("other"))
+    easy = materialise(_alike(likely.select("id", "no", "other.*"), docs), "lines")
+
+    # Of the words taken of either line, at most as many as the edits are missing
+    # in the other one.
+    shared = _taken(F.least("l.n", "s.n")) - F.expr("greatest(l.n, s.n) div 5")
+    marked = lines.join(easy.withColumn("known", F.lit(True)), ["a", "b"], "left").withColumn("open", F.col("known").isNull())
+    rest = words(marked, F.col("rare"))
+    return easy.union(_alike(_meeting(rest, rest, shared).drop("shared"), docs))
 
 
 def _may_be_in(ids: DataFrame, column: Column, bits: int = 1 << 26) -> tuple[DataFrame, Column, Column]:
@@ -190,42 +211,49 @@ def first_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     the result. Rows that repeat an id and a text are one document; of rows
     with one id and different texts, equal lines at equal places all stay.
     """
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("no", "line"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("no", "line"))
     lines = lines.where(F.btrim("line", F.lit(" \t\r\f\x0b")) != "").select("id", "no", _words(F.col("line")).alias("words"))
+    lines = lines.select("id", "no", F.size("words").alias("n"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    short, none = F.col("n") <= MOST_SHORT, F.array().cast("array<bigint>")
     hashed = lines.select(
-        "id", "no", F.size("words").alias("n"), F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), F.col("words")).alias("b"), _halves(F.col("words")).alias("halves")
+        "id", "no", "n", *_digests(F.col("hashes")),
+        F.when(short, _halves(F.col("hashes"))).otherwise(none).alias("halves"),
+        F.when(F.col("n") >= MOST_SHORT - 1, _rarest(F.col("hashes"), _commonness(docs))).otherwise(none).alias("rare"),
     )
     first = F.min(F.struct("id", "no")).alias("first")
-    distinct = materialise(hashed.groupBy("a", "b", "n", "halves").agg(first), "lines")
+    distinct = materialise(hashed.groupBy("a", "b", "n", "halves", "rare").agg(first), "lines")
 
     halves = distinct.select("a", F.explode("halves").alias("half"))
-    one = Window.partitionBy("half")
-    shared = halves.select("a", F.min("a").over(one).alias("x"), F.max("a").over(one).alias("y")).where("x <> y").select("a").distinct()
+    ends = halves.groupBy("half").agg(F.min("a").alias("x"), F.max("a").alias("y")).where("x <> y").select("half")
+    shared = halves.join(ends, "half").select("a").distinct()
     # Sorted, so that the number given to each line keeps their order.
-    chosen = distinct.select("first", "a", "b", "n").join(shared.withColumn("half", F.lit(True)), "a", "left")
-    chosen = chosen.where("half or n >= 8").withColumn("half", F.col("half").isNotNull()).orderBy("first")
+    chosen = distinct.select("first.*", "a", "b").join(shared, "a", "left_semi").orderBy("id", "no")
     chosen = materialise(chosen.withColumn("row", F.monotonically_increasing_id()), "lines")
-    near = materialise(_texts_of(chosen, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))), "lines")
-    found = materialise(_near_copies(near.where("half").select("row", "words")), "lines")
-    found = found.union(_far_copies(near.select("row", "words"), found))
-    copies = chosen.join(found, "row", "left_semi").select("a", "b")
+    texts = _texts_at(chosen.select("id", "no"), docs).select("a", "b", "words").dropDuplicates(["a", "b"])
+    near = materialise(chosen.join(texts, ["a", "b"]).select("row", "words"), "lines")
+    short_copies = chosen.join(_near_copies(near), "row", "left_semi").select("a", "b")
+    copies = short_copies.union(_far_copies(distinct.select("first.*", "n", "a", "b", "rare"), docs))
     kept = distinct.select("first", "a", "b").join(copies, ["a", "b"], "left_anti")
     return kept.groupBy(F.col("first.id").alias("id")).agg(F.array_sort(F.collect_set("first.no")).alias("kept"))
 
 
-def _texts_of(chosen: DataFrame, docs: DataFrame) -> DataFrame:
-    """(row, half, words) of the chosen lines, read from the documents again. Only
-    documents that may hold one are moved."""
-    places = chosen.groupBy(F.col("first.id").alias("_id")).agg(F.collect_list(F.struct("first.no", "a", "b", "row", "half")).alias("places"))
-    pages, page, may_hold = _may_be_in(chosen.select("first.id"), F.col("id"))
+def _digests(hashes: Column) -> list[Column]:
+    """128 bits for a line, from the hashes of its words."""
+    return [F.xxhash64(hashes).alias("a"), F.xxhash64(F.lit(1), hashes).alias("b")]
+
+
+def _texts_at(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """(id, no, words, a, b) of the lines at `places` (id, no; distinct), read from
+    the documents again. Only documents that may hold one are moved. Rows that
+    repeat an id may give several lines."""
+    of_text = places.groupBy(F.col("id").alias("_id")).agg(F.collect_list("no").alias("places"))
+    pages, page, may_hold = _may_be_in(places.select("id"), F.col("id"))
     texts = docs.join(F.broadcast(pages), page == F.col("_page")).where(may_hold).select("id", "text")
-    texts = texts.join(places.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")))
-    found = texts.select(F.split("text", "\n").alias("lines"), F.inline("places")).select(
-        "row", "half", "a", "b", _words(F.get("lines", F.col("no"))).alias("words")
-    )
-    # Rows that repeat an id may have another text there.
-    same = (F.xxhash64("words") == F.col("a")) & (F.xxhash64(F.lit(1), F.col("words")) == F.col("b"))
-    return found.where(same).select("row", "half", "words").dropDuplicates(["row"])
+    texts = texts.join(of_text.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")))
+    found = texts.select("id", F.split("text", "\n").alias("lines"), F.explode("places").alias("no"))
+    found = found.select("id", "no", _words(F.get("lines", F.col("no"))).alias("words")).where("words is not null")
+    return found.select("id", "no", "words", *_digests(F.transform("words", lambda w: F.xxhash64(w))))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
