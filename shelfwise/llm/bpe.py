@@ -25,7 +25,7 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}
 # str.split() also splits at these four, which are not white space here.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _CHUNKS = regex.compile(r"[^\s]+")
-_REMEMBERED = 250_000  # words, and as many longer strings, kept by each Python worker
+_REMEMBERED = 250_000  # strings between white space, and half as many words, kept by each Python worker
 
 
 def byte_signs() -> list[str]:
@@ -78,7 +78,7 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in d["added_tokens"]}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.signs = byte_signs()
-        self.words = lru_cache(_REMEMBERED)(self._word)
+        self.words = lru_cache(_REMEMBERED // 2)(self._word)
         self.chunks = lru_cache(_REMEMBERED)(self._chunk)
 
     def merge(self, parts: list[str]) -> list[str]:
@@ -114,8 +114,9 @@ class WordBpe:
         signs[-1] += self.end
         return tuple([self.vocab[t] for t in self.merge(signs) if t in self.vocab])
 
-    def _chunk(self, chunk: str) -> list[int]:
-        """Ids of a text without white space."""
+    def _chunk(self, chunk: str) -> tuple[int, ...]:
+        """Ids of a text without white space. That of a single word is the one
+        already remembered for it."""
         ids: list[int] = []
         for part in self.at_special.split(chunk) if self.at_special and "<" in chunk else [chunk]:
             if part in self.special:
@@ -123,9 +124,12 @@ class WordBpe:
                 continue
             # Each capital by itself: no special form for a sigma that ends a word.
             small = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in _WORDS.findall(small):
+            words = _WORDS.findall(small)
+            if len(words) == 1 and part is chunk:
+                return self.words(words[0])
+            for word in words:
                 ids += self.words(word)
-        return ids
+        return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
