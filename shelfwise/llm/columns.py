@@ -1,4 +1,5 @@
-"""Helper columns beside a caller's own, and the first rows of groups of any size."""
+"""Helper columns beside a caller's own, the first rows of groups of any size, and a
+filter for rows worth moving."""
 
 from __future__ import annotations
 
@@ -23,3 +24,17 @@ def first_rows(rows: DataFrame, group: str, order: list[Column], limit: int) ->
     part = F.pmod(F.xxhash64(*order), F.lit(64))
     few = rows.withColumn("n", F.row_number().over(Window.partitionBy(group, part).orderBy(*order))).where(F.col("n") <= limit)
     return few.withColumn("n", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col("n") <= limit)
+
+
+def may_be_in(ids: DataFrame, column: Column, bits: int = 1 << 26) -> tuple[DataFrame, Column, Column]:
+    """A filter of fixed size for the values of `ids.id`: a table of bitmaps (8
+    MB in all, whatever the number of ids), the key that joins it, and the test
+    to apply then. It lets some other values pass."""
+    page = 1 << 15
+    place = lambda x: F.pmod(F.xxhash64(x), F.lit(bits))
+    pages = ids.select(place(F.col("id")).alias("p")).groupBy(F.floor(F.col("p") / page).alias("_page")).agg(
+        F.bitmap_construct_agg(F.col("p") % page).alias("_bits")
+    )
+    at = place(column) % page
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return pages, F.floor(place(column) / page), F.getbit(byte, (at % 8).cast("int")) == 1

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.columns import unused
+from shelfwise.llm.columns import may_be_in, unused
 from shelfwise.session import materialise
 
 LEAST_WORDS = 5  # one word in five: lines are at least 80 % equal
@@ -188,20 +188,6 @@ def _far_copies(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return easy.union(_alike(_meeting(rest, rest, shared).drop("shared"), docs))
 
 
-def _may_be_in(ids: DataFrame, column: Column, bits: int = 1 << 26) -> tuple[DataFrame, Column, Column]:
-    """A filter of fixed size for the values of `ids.id`: a table of bitmaps (8
-    MB in all, whatever the number of ids), the key that joins it, and the test
-    to apply then. It lets some other values pass."""
-    page = 1 << 15
-    place = lambda x: F.pmod(F.xxhash64(x), F.lit(bits))
-    pages = ids.select(place(F.col("id")).alias("p")).groupBy(F.floor(F.col("p") / page).alias("_page")).agg(
-        F.bitmap_construct_agg(F.col("p") % page).alias("_bits")
-    )
-    at = place(column) % page
-    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return pages, F.floor(place(column) / page), F.getbit(byte, (at % 8).cast("int")) == 1
-
-
 def first_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, kept): for each text the places, from 0, of the lines that stay.
 
@@ -248,7 +234,7 @@ def _texts_at(places: DataFrame, docs: DataFrame) -> DataFrame:
     the documents again. Only documents that may hold one are moved. Rows that
     repeat an id may give several lines."""
     of_text = places.groupBy(F.col("id").alias("_id")).agg(F.collect_list("no").alias("places"))
-    pages, page, may_hold = _may_be_in(places.select("id"), F.col("id"))
+    pages, page, may_hold = may_be_in(places.select("id"), F.col("id"))
     texts = docs.join(F.broadcast(pages), page == F.col("_page")).where(may_hold).select("id", "text")
     texts = texts.join(of_text.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")))
     found = texts.select("id", F.split("text", "\n").alias("lines"), F.explode("places").alias("no"))
