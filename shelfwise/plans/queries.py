@@ -416,6 +416,10 @@ def stock_transfer_candidates(spark: SparkSession, root: str) -> DataFrame:
     return comparisons.stock_transfer_candidates(star_model(spark, root))
 
 
+def stock_value_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.stock_value_bridge(star_model(spark, root))
+
+
 def slicer_totals(spark: SparkSession, root: str) -> DataFrame:
     return comparisons.slicer_totals(mapped_model(spark, root))
 

@@ -1006,6 +1006,25 @@ FROM found WINDOW all_members AS (PARTITION BY Date, report)""",
 )
 
 
+STOCK_VALUE_BRIDGE_SQL = _with(
+    MODEL_CTES,
+    """, moved AS (
+  SELECT m.*, s.Account_Name,
+         CASE WHEN m.value IS NULL OR m.prior_value IS NULL THEN 0
+              WHEN m.prior_qty <> 0
+              THEN (CAST(m.qty AS DOUBLE) - CAST(m.prior_qty AS DOUBLE)) * CAST(m.prior_value AS DOUBLE) / CAST(m.prior_qty AS DOUBLE)
+              WHEN m.qty > 0 THEN CAST(m.delta AS DOUBLE) ELSE 0 END AS by_quantity
+  FROM movement m LEFT JOIN dim_store s ON s.Store_Code IS NOT DISTINCT FROM m.Store_Code)
+SELECT Date, Account_Name,
+       CAST(coalesce(sum(prior_value), 0) AS DECIMAL(28,2)) AS prior_value,
+       CAST(coalesce(sum(value) FILTER (prior_value IS NULL), 0) AS DECIMAL(28,2)) AS new_value,
+       CAST(coalesce(-sum(prior_value) FILTER (value IS NULL), 0) AS DECIMAL(28,2)) AS vanished_value,
+       CAST(sum(by_quantity) AS DOUBLE) AS quantity_effect,
+       CAST(coalesce(sum(CAST(delta AS DOUBLE) - by_quantity) FILTER (value IS NOT NULL AND prior_value IS NOT NULL), 0) AS DOUBLE) AS cost_effect,
+       CAST(coalesce(sum(value), 0) AS DECIMAL(28,2)) AS value
+FROM moved GROUP BY Date, Account_Name""",
+)
+
 BY_QUERY = {
     "sliced_report_tables": SLICED_REPORT_TABLES_SQL,
     "sku_cost_by_chain": SKU_COST_BY_CHAIN_SQL,
