@@ -4,10 +4,13 @@ pruning on the published fact, map-side combining and top-k limits."""
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfwise.operators import conform as cf
-from shelfwise.operators import measures
-from shelfwise.plans import queries as q
+from shelfwise.operators import analytics, measures, model
+from shelfwise.plans import queries as q, refresh
+from shelfwise.sources import sheet_folder
+from shelfwise.streaming import arrivals
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -46,3 +49,11 @@ def test_period_measures_aggregate_map_side(spark, small):
 def test_top_k_uses_window_group_limit(spark, small):
     m = q.star_model(spark, small)
     assert "WindowGroupLimit" in plan(measures.gainers_decliners(m))
+
+
+def test_stores_that_share_few_rare_products_are_not_compared(spark):
+    """Of ten products each, stores a and b share all but one; c shares one with either."""
+    stores = {"a": range(10), "b": range(1, 11), "c": [1, *range(20, 29)]}
+    rows = [("2026-06-01", store, f"{item:02}", 10, i + 1) for store, items in stores.items() for i, item in enumerate(items)]
+    ranked = spark.createDataFrame(rows, "Date string, store string, item string, n long, _r int")
+    assert [tuple(r)[1:3] for r in analytics._comparable_stores(ranked, 0.8).collect()] == [("a", "b")]
