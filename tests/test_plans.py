@@ -57,3 +57,8 @@ def test_stores_that_share_few_rare_products_are_not_compared(spark):
     rows = [("2026-06-01", store, f"{item:02}", 10, i + 1) for store, items in stores.items() for i, item in enumerate(items)]
     ranked = spark.createDataFrame(rows, "Date string, store string, item string, n long, _r int")
     assert [tuple(r)[1:3] for r in analytics._comparable_stores(ranked, 0.8).collect()] == [("a", "b")]
+
+
+def test_unit_costs_are_brought_together_once(spark, small):
+    p = plan(analytics.unit_cost_anomalies(q.star_model(spark, small)))
+    assert p.count("Exchange hashpartitioning") == 1 and "Join" not in p
