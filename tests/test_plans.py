@@ -62,3 +62,7 @@ def test_stores_that_share_few_rare_products_are_not_compared(spark):
 def test_unit_costs_are_brought_together_once(spark, small):
     p = plan(analytics.unit_cost_anomalies(q.star_model(spark, small)))
     assert p.count("Exchange hashpartitioning") == 1 and "Join" not in p
+
+
+def test_risk_features_are_worked_out_once(spark, small):
+    assert "Window" not in plan(analytics.dead_stock_risk_model(q.star_model(spark, small)))
