@@ -66,3 +66,10 @@ def test_unit_costs_are_brought_together_once(spark, small):
 
 def test_risk_features_are_worked_out_once(spark, small):
     assert "Window" not in plan(analytics.dead_stock_risk_model(q.star_model(spark, small)))
+
+
+def test_sheet_lines_are_neither_sorted_nor_moved(spark, tmp_path):
+    (tmp_path / "x").mkdir()
+    (tmp_path / "x" / "y.csv").write_text("a,b\n1,2\n")
+    p = plan(sheet_folder.read_sheet_files(spark, str(tmp_path)))
+    assert "SortAggregate" not in p and "SortMergeJoin" not in p
