@@ -73,3 +73,11 @@ def test_sheet_lines_are_neither_sorted_nor_moved(spark, tmp_path):
     (tmp_path / "x" / "y.csv").write_text("a,b\n1,2\n")
     p = plan(sheet_folder.read_sheet_files(spark, str(tmp_path)))
     assert "SortAggregate" not in p and "SortMergeJoin" not in p
+
+
+def test_model_build_sums_the_fact_once(spark, small, tmp_path, monkeypatch):
+    checked, reconcile = [], model.reconcile
+    monkeypatch.setattr(model, "reconcile", lambda rows, fact: checked.append(plan(fact)) or reconcile(rows, fact))
+    areas = model.one_area_per_category(q.inputs(spark, small).category_map)
+    model.write_model(q.conformed_rows(spark, small), areas, str(tmp_path / "model"))
+    assert len(checked) == 1 and "Aggregate" not in checked[0]
