@@ -81,3 +81,10 @@ def test_model_build_sums_the_fact_once(spark, small, tmp_path, monkeypatch):
     areas = model.one_area_per_category(q.inputs(spark, small).category_map)
     model.write_model(q.conformed_rows(spark, small), areas, str(tmp_path / "model"))
     assert len(checked) == 1 and "Aggregate" not in checked[0]
+
+
+def test_refresh_sums_the_fact_once(spark, small, tmp_path, monkeypatch):
+    checked, reconcile = [], model.reconcile
+    monkeypatch.setattr(model, "reconcile", lambda rows, fact: checked.append(plan(fact)) or reconcile(rows, fact))
+    refresh.MonthlyRefresh(spark, small, str(tmp_path)).run()
+    assert len(checked) == 1 and "Aggregate" not in checked[0]
