@@ -88,3 +88,10 @@ def test_refresh_sums_the_fact_once(spark, small, tmp_path, monkeypatch):
     monkeypatch.setattr(model, "reconcile", lambda rows, fact: checked.append(plan(fact)) or reconcile(rows, fact))
     refresh.MonthlyRefresh(spark, small, str(tmp_path)).run()
     assert len(checked) == 1 and "Aggregate" not in checked[0]
+
+
+def test_a_batch_is_not_kept_beside_what_has_landed(spark, small, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(DataFrame, "persist", lambda batch, *level: kept.append(batch) or batch)
+    handler = arrivals.run_arrivals(spark, arrivals.table_sources(small), small, str(tmp_path))
+    assert not kept and not handler.current_conformed().isEmpty()
