@@ -64,6 +64,11 @@ def test_unit_costs_are_brought_together_once(spark, small):
     assert p.count("Exchange hashpartitioning") == 1 and "Join" not in p
 
 
+def test_manufacturers_are_looked_up_for_sums(spark, small):
+    p = plan(measures.manufacturer_value_share(q.star_model(spark, small)))
+    assert "partial_sum(Stock_Cost_Value" in p.split("Join")[-1] and "Store_Code" not in p
+
+
 def test_risk_features_are_worked_out_once(spark, small):
     assert "Window" not in plan(analytics.dead_stock_risk_model(q.star_model(spark, small)))
 
