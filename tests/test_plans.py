@@ -69,6 +69,13 @@ def test_manufacturers_are_looked_up_for_sums(spark, small):
     assert "partial_sum(Stock_Cost_Value" in p.split("Join")[-1] and "Store_Code" not in p
 
 
+def test_dashboard_lines_pairs_up_once(spark, small, tmp_path, monkeypatch):
+    calls, movement = [], measures.mom_movement
+    monkeypatch.setattr(measures, "mom_movement", lambda m: calls.append(m) or movement(m))
+    refresh.refresh_dashboard(q.star_model(spark, small), str(tmp_path))
+    assert len(calls) == 1
+
+
 def test_risk_features_are_worked_out_once(spark, small):
     assert "Window" not in plan(analytics.dead_stock_risk_model(q.star_model(spark, small)))
 
