@@ -76,6 +76,11 @@ def test_dashboard_lines_pairs_up_once(spark, small, tmp_path, monkeypatch):
     assert len(calls) == 1
 
 
+def test_months_are_found_without_summing_the_fact(spark, small):
+    m = model.build_model(q.conformed_rows(spark, small), model.one_area_per_category(q.inputs(spark, small).category_map))
+    assert "sum(" not in plan(m.dim_date) and "Product_Code" not in plan(m.dim_date)
+
+
 def test_risk_features_are_worked_out_once(spark, small):
     assert "Window" not in plan(analytics.dead_stock_risk_model(q.star_model(spark, small)))
 
