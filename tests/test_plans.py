@@ -81,6 +81,14 @@ def test_months_are_found_without_summing_the_fact(spark, small):
     assert "sum(" not in plan(m.dim_date) and "Product_Code" not in plan(m.dim_date)
 
 
+def test_streamed_lines_are_moved_once_after_landing(spark, small, tmp_path, monkeypatch):
+    written, replace = [], arrivals.replace_partitions
+    monkeypatch.setattr(arrivals, "replace_partitions", lambda rows, *to, **how: written.append((plan(rows), how)) or replace(rows, *to, **how))
+    arrivals.run_arrivals(spark, arrivals.table_sources(small), small, str(tmp_path))
+    lines, how = written[0]
+    assert how == {"together": True} and lines.count("Exchange hashpartitioning(file_id") == lines.count("REPARTITION_BY_COL") == 3
+
+
 def test_risk_features_are_worked_out_once(spark, small):
     assert "Window" not in plan(analytics.dead_stock_risk_model(q.star_model(spark, small)))
 
