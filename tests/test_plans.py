@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfwise.operators import conform as cf
-from shelfwise.operators import analytics, measures, model
+from shelfwise.operators import analytics, measures, model, quality
 from shelfwise.plans import queries as q, refresh
 from shelfwise.sources import sheet_folder
 from shelfwise.streaming import arrivals
@@ -64,6 +64,14 @@ def test_unit_costs_are_brought_together_once(spark, small):
     assert p.count("Exchange hashpartitioning") == 1 and "Join" not in p
 
 
+def test_streaks_and_forecast_sum_after_their_shuffle(spark, small):
+    """Sums by month and pair shrink little, so they aren't held before the shuffle."""
+    m = q.star_model(spark, small)
+    for found in (quality.dead_stock_streaks(m), analytics.stock_value_forecast(m)):
+        moved = plan(found).split("Exchange hashpartitioning(Store_Code")
+        assert len(moved) > 1 and all("Aggregate" not in part.split("FileScan")[0] for part in moved[1:])
+
+
 def test_manufacturers_are_looked_up_for_sums(spark, small):
     p = plan(measures.manufacturer_value_share(q.star_model(spark, small)))
     assert "partial_sum(Stock_Cost_Value" in p.split("Join")[-1] and "Store_Code" not in p
