@@ -68,7 +68,7 @@ def test_streaks_and_forecast_sum_after_their_shuffle(spark, small):
     """Sums by month and pair shrink little, so they aren't held before the shuffle."""
     m = q.star_model(spark, small)
     for found in (quality.dead_stock_streaks(m), analytics.stock_value_forecast(m)):
-        moved = plan(found).split("Exchange hashpartitioning(Store_Code")
+        moved = plan(found).split("REPARTITION_BY_COL")
         assert len(moved) > 1 and all("Aggregate" not in part.split("FileScan")[0] for part in moved[1:])
 
 
