@@ -89,6 +89,19 @@ def test_long_lines_against_all_pairs(spark):
     assert {r["id"] for r in found} == kept and 20 < len(kept) < 200
 
 
+def test_unlike_lines_with_a_rare_word_in_common_make_no_pairs(spark):
+    rng = random.Random(5)
+    lines = [[f"w{rng.randrange(10**6)}" for _ in range(40)] for _ in range(60)]
+    for x in lines:
+        x[20] = "shared"
+    lines.append(lines[0][:5] + ["other"] + lines[0][6:30] + lines[0][31:])
+    given = spark.createDataFrame([(i, 0, 40 - i // 60, x) for i, x in enumerate(lines)], "id long, no int, n int, words array<string>")
+    hashes = line_dedup._hashes(F.col("words"))
+    rows = given.select("id", "no", "n", F.lit(1).alias("key"), F.lit(20).alias("at"), *line_dedup._parities(hashes))
+    found = line_dedup._meeting(rows, rows, F.lit(1)).collect()
+    assert [(r["id"], r["other_id"]) for r in found] == [(60, 0)] and found[0]["apart"] <= 3
+
+
 def test_line_dedup_of_odd_rows(spark):
     given = docs(spark, [*odd_texts(), (9, "no id"), (10, "new\n\nno id")])
     found = sorted(((r["doc_id"] or 0, r["text"]) for r in line_dedup.drop_repeated_lines(given).collect()), key=str)
