@@ -92,6 +92,23 @@ def test_names_with_line_breaks_read_back(spark, tmp_path):
     assert as_set(csv_export.read_conformed_csv(spark, str(tmp_path / "export"))) == as_set(rows)
 
 
+def test_one_file_is_read_in_parts(spark, tmp_path):
+    path, setting = str(tmp_path / "export"), "spark.sql.files.maxPartitionBytes"
+    rows = spark.range(1, 2001).select(F.col("id").alias("seq"), *[
+        (F.col("id") if f.dataType.simpleString() != "string" else F.format_string('"%s", é', "id")).cast(f.dataType).alias(f.name)
+        for f in csv_export.CSV_SCHEMA.fields
+    ])
+    csv_export.write_conformed_csv(rows, path)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20000")
+    try:
+        back = csv_export.read_conformed_csv(spark, path)
+        assert back.select(F.spark_partition_id()).distinct().count() > 5
+        assert as_set(back) == as_set(rows)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_load_fails_on_malformed_amount(spark):
     d = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     # A made-up export line with an amount that does not parse.
